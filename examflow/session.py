@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +24,26 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers (once per context).
+
+    Needed before any step that runs Python on executors (the delivery data
+    source, archive decoding), like ``--py-files`` on spark-submit.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_examflow_shipped", False):
+        return
+    import shutil
+    import tempfile
+
+    import examflow
+
+    package_dir = os.path.dirname(os.path.abspath(examflow.__file__))
+    folder = tempfile.mkdtemp(prefix="examflow-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "examflow"), "zip", root_dir=os.path.dirname(package_dir), base_dir="examflow"
+    )
+    sc.addPyFile(archive)
+    sc._examflow_shipped = True
