@@ -63,16 +63,33 @@ def lenient_clean(c) -> SparkColumn:
     return F.when(~stripped.isin(*spec.LENIENT_NULL_WORDS), stripped)
 
 
+# Characters of plain numeric text.  On this alphabet Python's float grammar and
+# the JVM's number parsing accept exactly the same strings, so such text is cast
+# directly; anything else (underscores, inf/nan words, stray letters) goes
+# through the full grammar check first.
+_PLAIN_NUMBER_CHARS = "0123456789.+-eE"
+
+
+def _is_plain_number(text: SparkColumn) -> SparkColumn:
+    return F.translate(text, _PLAIN_NUMBER_CHARS, "") == F.lit("")
+
+
+def _lenient_parse(cleaned, target) -> SparkColumn:
+    pointed = F.translate(_col(cleaned), ",", ".")
+    return (
+        F.when(_is_plain_number(pointed), pointed.try_cast(target))
+        .when(pointed.rlike(FLOAT_PATTERN), F.regexp_replace(pointed, "_", "").try_cast(target))
+    )
+
+
 def lenient_double(cleaned) -> SparkColumn:
     """The cleaned text read as Python's float reads it (comma as point); NULL when unreadable."""
-    pointed = F.translate(_col(cleaned), ",", ".")
-    return F.when(pointed.rlike(FLOAT_PATTERN), F.regexp_replace(pointed, "_", "").try_cast("double"))
+    return _lenient_parse(cleaned, "double")
 
 
 def lenient_decimal(cleaned) -> SparkColumn:
     """The cleaned text as a decimal rounded half away from zero to 2 places; NULL if unreadable."""
-    pointed = F.translate(_col(cleaned), ",", ".")
-    return F.when(pointed.rlike(FLOAT_PATTERN), F.regexp_replace(pointed, "_", "").try_cast(T.DecimalType(38, 2)))
+    return _lenient_parse(cleaned, T.DecimalType(38, 2))
 
 
 def first_char(cleaned) -> SparkColumn:
@@ -195,8 +212,13 @@ def strict_parse(column: spec.Column, text) -> SparkColumn:
     text = _col(text)
     body = F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
     if column.strict == spec.STRICT_DECIMAL:
-        return F.when(text.rlike(STRICT_DECIMAL_PATTERN), body.try_cast(T.DecimalType(38, 2)))
-    return F.when(text.rlike(STRICT_INT_PATTERN), body.try_cast(T.DecimalType(38, 0)))
+        plain = F.translate(text, "0123456789.", "") == F.lit("")
+        pattern, target = STRICT_DECIMAL_PATTERN, T.DecimalType(38, 2)
+    else:
+        plain = F.translate(text, "0123456789", "") == F.lit("")
+        pattern, target = STRICT_INT_PATTERN, T.DecimalType(38, 0)
+    # Plain digits (and at most one point, which the cast checks) skip the pattern.
+    return F.when(plain, text.try_cast(target)).when(text.rlike(pattern), body.try_cast(target))
 
 
 def strict_fits(column: spec.Column, parsed) -> SparkColumn:

@@ -32,16 +32,21 @@ def dense_row_id(
     id_col: str = "id",
     start: int = 1,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in ascending order of (*order, seq), without gaps.
 
     (*order, seq) must identify a row, hold no NULL, and `seq` must be integral.  The bucket
     table has one row per (group, bucket): about one per group plus one per
     `bucket_rows` rows, so the single ordered pass over it stays small.
+
+    `keys`, when given, is a cheaper frame with the same (*order, seq) rows as
+    `df`, used only to count the buckets.
     """
-    keys = [*order, "_bucket"]
+    counted = (df if keys is None else keys).withColumn("_bucket", _bucket(seq, bucket_rows))
     bucketed = df.withColumn("_bucket", _bucket(seq, bucket_rows))
-    sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = [*order, "_bucket"]
+    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast(T.LongType()).alias("_offset"))
     # The join and the window share the (group, bucket) partitioning: one shuffle of the rows.

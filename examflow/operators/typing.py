@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +45,28 @@ def _raw(name: str) -> str:
 REASON_COLUMNS = tuple(c for c in spec.COLUMNS if c.lenient in (spec.NUMBER, spec.SCORE, spec.FIRST_CHAR))
 STRICT_NUMBER_COLUMNS = tuple(c for c in spec.COLUMNS if c.strict in (spec.STRICT_INT, spec.STRICT_DECIMAL))
 
+_BUILT: dict = {}
 
-def lenient_typed(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (), raw: bool = False) -> DataFrame:
-    """bronze_id, `keep`, the 40 lenient values and one ``_why_<column>`` reject reason per rejectable column.
 
-    With `raw`, the Bronze text of each column is carried along as ``_raw_<column>``.
+def _once(key: str, build):
+    """Column expressions built once per Spark context and reused for every frame.
+
+    They refer to columns by name only, so the same objects apply to any input;
+    building them costs thousands of calls into the JVM.
     """
-    carried = ["bronze_id", *keep, *([_raw(c.name) for c in spec.COLUMNS] if raw else [])]
-    cleaned = bronze.select(
-        F.col(id_col).alias("bronze_id"),
-        *keep,
-        *([F.col(c.name).alias(_raw(c.name)) for c in spec.COLUMNS] if raw else []),
-        *[C.lenient_clean(c.name).alias(_t(c.name)) for c in spec.COLUMNS],
-    )
+    context = SparkContext._active_spark_context
+    entry = _BUILT.get(key)
+    if entry is None or entry[0] is not context:
+        entry = (context, build())
+        _BUILT[key] = entry
+    return entry[1]
+
+
+def _lenient_clean_columns() -> list[SparkColumn]:
+    return [C.lenient_clean(c.name).alias(_t(c.name)) for c in spec.COLUMNS]
+
+
+def _lenient_parse_columns() -> list[SparkColumn]:
     parsed_cols = []
     for c in spec.COLUMNS:
         t = _t(c.name)
@@ -68,7 +78,10 @@ def lenient_typed(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (
             parsed_cols.append(C.text_value(t, c.size).alias(c.name))
         else:
             parsed_cols.append(C.first_char(t).alias(_d(c.name)))
-    parsed = cleaned.select(*carried, *parsed_cols)
+    return parsed_cols
+
+
+def _lenient_value_columns() -> tuple[list[SparkColumn], list[SparkColumn]]:
     values, reasons = [], []
     for c in spec.COLUMNS:
         if c.lenient == spec.NUMBER:
@@ -82,12 +95,29 @@ def lenient_typed(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (
         else:
             values.append(C.code_value(_d(c.name), c.dtype).alias(c.name))
             reasons.append(C.code_reason(_d(c.name), c.dtype).alias(_why(c.name)))
+    return values, reasons
+
+
+def lenient_typed(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (), raw: bool = False) -> DataFrame:
+    """bronze_id, `keep`, the 40 lenient values and one ``_why_<column>`` reject reason per rejectable column.
+
+    With `raw`, the Bronze text of each column is carried along as ``_raw_<column>``.
+    """
+    carried = ["bronze_id", *keep, *([_raw(c.name) for c in spec.COLUMNS] if raw else [])]
+    cleaned = bronze.select(
+        F.col(id_col).alias("bronze_id"),
+        *keep,
+        *([F.col(c.name).alias(_raw(c.name)) for c in spec.COLUMNS] if raw else []),
+        *_once("lenient_clean", _lenient_clean_columns),
+    )
+    parsed = cleaned.select(*carried, *_once("lenient_parse", _lenient_parse_columns))
+    values, reasons = _once("lenient_values", _lenient_value_columns)
     return parsed.select(*carried, *values, *reasons)
 
 
 def any_reason() -> SparkColumn:
     """True when any rejectable column of a lenient_typed row has a reject reason."""
-    return reduce(lambda a, b: a | b, [F.col(_why(c.name)).isNotNull() for c in REASON_COLUMNS])
+    return _once("any_reason", lambda: reduce(lambda a, b: a | b, [F.col(_why(c.name)).isNotNull() for c in REASON_COLUMNS]))
 
 
 def lenient_flagged(bronze: DataFrame, id_col: str = "id") -> DataFrame:
@@ -95,6 +125,12 @@ def lenient_flagged(bronze: DataFrame, id_col: str = "id") -> DataFrame:
     return lenient_typed(bronze, id_col).select("bronze_id", any_reason().alias("rejected"))
 
 
+def lenient_kept_ids(bronze: DataFrame, id_col: str = "id") -> DataFrame:
+    """bronze_id of the rows the lenient load keeps (only the reject checks are evaluated)."""
+    flagged = lenient_flagged(bronze, id_col)
+    return flagged.select(F.inline(F.when(~F.col("rejected"), F.array(F.struct("bronze_id")))))
+
+
 def lenient_rows(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = ()) -> DataFrame:
     """Bronze rows the lenient load keeps, typed: bronze_id, `keep` and the 40 columns.
 
@@ -130,30 +166,28 @@ def _strict_parsed(bronze: DataFrame, id_col: str, keep: Sequence[str], raw: boo
         F.col(id_col).alias("bronze_id"),
         *keep,
         *([F.col(c.name).alias(_raw(c.name)) for c in spec.COLUMNS] if raw else []),
-        *[
-            (C.strict_number_text(c) if c in STRICT_NUMBER_COLUMNS else C.strict_text_value(c)).alias(
-                _t(c.name) if c in STRICT_NUMBER_COLUMNS else c.name
-            )
-            for c in spec.COLUMNS
-        ],
-    )
-    return texts.select(
-        *carried,
-        *[
-            c.name if c not in STRICT_NUMBER_COLUMNS else F.col(_t(c.name))
-            for c in spec.COLUMNS
-        ],
-        *[C.strict_parse(c, _t(c.name)).alias(_d(c.name)) for c in STRICT_NUMBER_COLUMNS],
+        *_once("strict_texts", _strict_text_columns),
     )
+    return texts.select(*carried, *_once("strict_parse", _strict_parse_columns))
 
 
-def strict_rows(bronze: DataFrame, id_col: str = "id", checked: bool = True, keep: Sequence[str] = ()) -> DataFrame:
-    """Every Bronze row typed by the strict rules: bronze_id, `keep` and the 40 columns.
+def _strict_text_columns() -> list[SparkColumn]:
+    return [
+        (C.strict_number_text(c) if c in STRICT_NUMBER_COLUMNS else C.strict_text_value(c)).alias(
+            _t(c.name) if c in STRICT_NUMBER_COLUMNS else c.name
+        )
+        for c in spec.COLUMNS
+    ]
 
-    With `checked`, evaluating a value that does not cast fails the job with a
-    message naming the column; otherwise such a value is NULL.
-    """
-    parsed = _strict_parsed(bronze, id_col, keep, raw=False)
+
+def _strict_parse_columns() -> list[SparkColumn]:
+    return [
+        *[F.col(c.name) if c not in STRICT_NUMBER_COLUMNS else F.col(_t(c.name)) for c in spec.COLUMNS],
+        *[C.strict_parse(c, _t(c.name)).alias(_d(c.name)) for c in STRICT_NUMBER_COLUMNS],
+    ]
+
+
+def _strict_value_columns(checked: bool) -> list[SparkColumn]:
     out = []
     for c in spec.COLUMNS:
         if c not in STRICT_NUMBER_COLUMNS:
@@ -164,6 +198,17 @@ def strict_rows(bronze: DataFrame, id_col: str = "id", checked: bool = True, kee
             failure = C.strict_parsed_failure(c, _t(c.name), _d(c.name))
             value = C.fail_on(c, failure, _t(c.name), value)
         out.append(value.alias(c.name))
+    return out
+
+
+def strict_rows(bronze: DataFrame, id_col: str = "id", checked: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Every Bronze row typed by the strict rules: bronze_id, `keep` and the 40 columns.
+
+    With `checked`, evaluating a value that does not cast fails the job with a
+    message naming the column; otherwise such a value is NULL.
+    """
+    parsed = _strict_parsed(bronze, id_col, keep, raw=False)
+    out = _once(f"strict_values_{checked}", lambda: _strict_value_columns(checked))
     return parsed.select("bronze_id", *keep, *out)
 
 

@@ -23,6 +23,7 @@ from examflow.operators.row_ids import dense_row_id
 from examflow.plans.bronze import bronze_rows
 from examflow.operators.typing import (
     lenient_flagged,
+    lenient_kept_ids,
     lenient_rejects,
     lenient_rows,
     policy_disagreements,
@@ -49,7 +50,7 @@ REJECTS_TABLE = "silver_rejects"
 
 def silver_lenient_rows(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Lenient Silver: kept rows typed, numbered 1..N by Bronze id."""
-    numbered = dense_row_id(lenient_rows(bronze), [], "bronze_id", id_col="id")
+    numbered = dense_row_id(lenient_rows(bronze), [], "bronze_id", id_col="id", keys=lenient_kept_ids(bronze))
     return numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at).alias("transformed_at"))
 
 

@@ -157,7 +157,7 @@ def test_rejected_ids_are_exactly_the_missing_rows(spark, small):
 
 
 def test_typing_plan_has_no_shuffle(spark, small):
-    bronze = read_table(spark, small, "bronze_candidates")
+    bronze = spark.read.parquet(f"{small}/bronze_candidates.parquet")
     plan = lenient_rows(bronze)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert strict_rows(bronze).where(F.col("tp_sexo").isNotNull())._jdf.queryExecution().executedPlan().toString().count("Exchange") == 0
