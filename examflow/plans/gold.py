@@ -227,6 +227,11 @@ def gold_by_exam_municipality(spark: SparkSession, tables: str) -> DataFrame:
     return by_exam_municipality(_lenient(spark, tables))
 
 
+def gold_by_exam_municipality_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """By-exam-municipality report over strict Silver of the stored Bronze."""
+    return by_exam_municipality(_strict(spark, tables))
+
+
 def gold_by_state_and_school_type(spark: SparkSession, tables: str) -> DataFrame:
     """By-(state, school type) report over lenient Silver of the stored Bronze."""
     return by_state_and_school_type(_lenient(spark, tables))
