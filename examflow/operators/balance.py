@@ -1,0 +1,20 @@
+"""Keeping CPU-heavy steps spread over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as a few large files or row groups is read by a few tasks
+    only, and the wide typing projections would then run on a fraction of the
+    cores.  A round-robin repartition to the default parallelism spreads the
+    rows; a scan that already has at least that many splits (any large table) is
+    left alone, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

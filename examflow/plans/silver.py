@@ -48,9 +48,16 @@ SILVER_TABLE = "silver"
 REJECTS_TABLE = "silver_rejects"
 
 
-def silver_lenient_rows(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Lenient Silver: kept rows typed, numbered 1..N by Bronze id."""
-    numbered = dense_row_id(lenient_rows(bronze), [], "bronze_id", id_col="id", keys=lenient_kept_ids(bronze))
+def silver_lenient_rows(
+    bronze: DataFrame, run_at: datetime | None = None, kept_ids: DataFrame | None = None
+) -> DataFrame:
+    """Lenient Silver: kept rows typed, numbered 1..N by Bronze id.
+
+    `kept_ids` (bronze_id of the kept rows) saves evaluating the reject checks
+    a second time when the caller already knows them.
+    """
+    keys = kept_ids if kept_ids is not None else lenient_kept_ids(bronze)
+    numbered = dense_row_id(lenient_rows(bronze), [], "bronze_id", id_col="id", keys=keys)
     return numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at).alias("transformed_at"))
 
 
@@ -68,9 +75,11 @@ def strict_silver(bronze: DataFrame, run_at: datetime | None = None) -> DataFram
 def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Publish lenient Silver and its rejects; report rows read, loaded and rejected."""
     run_at = run_at or run_time()
-    rejects = lenient_rejects(bronze)
-    store.publish(rejects, REJECTS_TABLE)
-    rows, obs = observed_count(silver_lenient_rows(bronze, run_at), "silver_rows")
+    store.publish(lenient_rejects(bronze), REJECTS_TABLE)
+    # Kept ids are all ids but the (few) rejected ones: no second pass of the reject checks.
+    rejected = store.read(REJECTS_TABLE).select("bronze_id").distinct()
+    kept_ids = bronze.select(F.col("id").alias("bronze_id")).join(rejected, "bronze_id", "left_anti")
+    rows, obs = observed_count(silver_lenient_rows(bronze, run_at, kept_ids), "silver_rows")
     store.publish(rows, SILVER_TABLE)
     loaded = int(obs.get["rows"])
     read = bronze.count()

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examflow.operators.balance import balanced
+
 _VERSION_PREFIX = "version-"
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -84,7 +86,7 @@ class LayerStore:
         path = self.current(name)
         if path is None:
             raise TableNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return balanced(self.spark.read.parquet(path))
 
     def publish(
         self,
@@ -96,9 +98,9 @@ class LayerStore:
         """Write `df` as the new version of a table; readers switch to it only once it is complete."""
         path = f"{self.table_dir(name)}/{_VERSION_PREFIX}{new_token()}"
         if sort_within:
-            if partition_by:
-                df = df.repartition(*partition_by)
-            df = df.sortWithinPartitions(*partition_by, *sort_within)
+            # Range partitioning on (partition columns, sort columns) cuts a hot
+            # partition value into several tasks by sort key instead of one.
+            df = df.repartitionByRange(*partition_by, *sort_within).sortWithinPartitions(*partition_by, *sort_within)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
