@@ -107,6 +107,15 @@ class LayerStore:
         writer.parquet(path)
         return path
 
+    def register_views(self, *names: str) -> list[str]:
+        """Expose the current version of each table as a temporary view of the same name."""
+        registered = []
+        for name in names:
+            if self.exists(name):
+                self.spark.read.parquet(self.current(name)).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
+
     def append(self, df: DataFrame, name: str) -> str:
         """Add rows to the current version of a table without rewriting the rows already there."""
         path = self.current(name)
