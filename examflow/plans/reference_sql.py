@@ -15,3 +15,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL text."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def report_sql() -> dict[str, str]:
+    """Report name to reference SQL computing the report without its run time column."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted((SQL_DIR / "reports").glob("*.sql"))}
