@@ -94,3 +94,24 @@ def test_failed_refresh_keeps_the_previous_table(spark, tmp_path):
     assert failure.value.column == "nu_nota_mt"
     assert sorted(tuple(r) for r in store.read("silver").drop("transformed_at").collect()) == first
     assert len(store.versions("silver")) == 1
+
+
+def test_table_contract_violations(spark):
+    bronze = _bronze_block(spark, 6, bad_id=4).unionByName(_bronze_block(spark, 2)).unionByName(
+        _bronze_block(spark, 1).withColumn("id", F.lit(None).cast("bigint"))
+    )
+    got = sorted((r.id, r.column_name, r.violation) for r in quality.table_contract_violations(bronze).collect() if r.id is not None)
+    nulls = [r for r in quality.table_contract_violations(bronze).collect() if r.id is None]
+    assert got == [(1, "id", "duplicate_key"), (1, "id", "duplicate_key"), (2, "id", "duplicate_key"), (2, "id", "duplicate_key"), (4, "tp_faixa_etaria", "out_of_range")]
+    assert [(r.column_name, r.violation) for r in nulls] == [("id", "null_key")]
+
+
+def test_strict_refresh_can_skip_layers(spark, tmp_path):
+    from examflow.plans.pipelines import refresh_strict_run
+
+    store = LayerStore(spark, str(tmp_path / "tables"))
+    bronze = _bronze_block(spark, 30)
+    assert [n for n, _ in refresh_strict_run(store, bronze, report_only=True, layers=("silver",))] == ["silver", "quality_tests"]
+    versions = len(store.versions("silver"))
+    counts = dict(refresh_strict_run(store, bronze, report_only=True, layers=("reports",)))
+    assert "silver" not in counts and counts["gold_by_state"] == 0 and len(store.versions("silver")) == versions
