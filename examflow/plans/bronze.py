@@ -115,13 +115,13 @@ def missing_tokens(raw: DataFrame) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Build the Bronze layer from the delivered lines and return the stored table."""
     store = run_store(spark, "bronze_ingest")
-    write_bronze(store, read_table(spark, tables, RAW_LINES))
+    write_bronze(store, read_table(spark, tables, RAW_LINES, balance=False))
     return store.read(BRONZE_TABLE)
 
 
 def dense_row_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Row ids 1..N of the delivered lines in load order (archive, then line)."""
-    lines = read_table(spark, tables, RAW_LINES).select(*LINEAGE)
+    lines = read_table(spark, tables, RAW_LINES, balance=False).select(*LINEAGE)
     return number_lines(lines, id_col="row_id").select("source_archive", "line_number", "row_id")
 
 
@@ -133,7 +133,7 @@ def bronze_load_by_archive(spark: SparkSession, tables: str) -> DataFrame:
     and an ordered pass over that one-row-per-archive table, without numbering
     the lines themselves.
     """
-    lines = read_table(spark, tables, RAW_LINES)
+    lines = read_table(spark, tables, RAW_LINES, balance=False)
     per_archive = lines.groupBy("source_archive").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.orderBy("source_archive").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("rows").over(before), F.lit(0))
@@ -144,7 +144,7 @@ def bronze_load_by_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 def raw_header_check(spark: SparkSession, tables: str) -> DataFrame:
     """Which of the 40 required headers the delivered lines carry, and where; fails if one is absent."""
-    raw = read_table(spark, tables, RAW_LINES)
+    raw = read_table(spark, tables, RAW_LINES, balance=False)
     report = spark.createDataFrame(header_report(raw), HEADER_CHECK_SCHEMA)
     store = run_store(spark, "raw_header_check")
     store.publish(report, "header_check")
@@ -156,4 +156,4 @@ def raw_header_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def missing_token_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of the raw values that Bronze stores as NULL, per column and token."""
-    return missing_tokens(read_table(spark, tables, RAW_LINES))
+    return missing_tokens(read_table(spark, tables, RAW_LINES, balance=False))

@@ -171,7 +171,7 @@ def silver_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_rejects_from_delivery(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient rejects over a Bronze built fresh from the delivered lines."""
-    return lenient_rejects(bronze_rows(read_table(spark, tables, RAW_LINES)))
+    return lenient_rejects(bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
 
 
 def silver_reference_chunk_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -193,7 +193,7 @@ def silver_policy_disagreements(spark: SparkSession, tables: str) -> DataFrame:
 
 def strict_cast_blockers(spark: SparkSession, tables: str) -> DataFrame:
     """Every delivered value that would make strict typing fail, found before running it."""
-    return strict_blockers(bronze_rows(read_table(spark, tables, RAW_LINES)))
+    return strict_blockers(bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
 
 
 def silver_failed_refresh_keeps_previous(spark: SparkSession, tables: str) -> DataFrame:
@@ -201,7 +201,7 @@ def silver_failed_refresh_keeps_previous(spark: SparkSession, tables: str) -> Da
     store = run_store(spark, "silver_failed_refresh")
     write_silver_strict(store, _bronze(spark, tables))
     try:
-        write_silver_strict(store, bronze_rows(read_table(spark, tables, RAW_LINES)))
+        write_silver_strict(store, bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
     except StrictTypingError as failure:
         log.warning("strict Silver refresh refused, previous Silver kept: %s", failure)
     return store.read(SILVER_TABLE)
