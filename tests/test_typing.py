@@ -161,3 +161,31 @@ def test_typing_plan_has_no_shuffle(spark, small):
     plan = lenient_rows(bronze)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert strict_rows(bronze).where(F.col("tp_sexo").isNotNull())._jdf.queryExecution().executedPlan().toString().count("Exchange") == 0
+
+
+def test_single_column_expressions_match_the_table_typing(spark):
+    from examflow.functions import cleaning
+
+    bronze = _bronze(spark, DIRTY)
+    staged = {r["bronze_id"]: r for r in lenient_typed(bronze).collect()}
+    strict = {r["bronze_id"]: r for r in strict_rows(bronze, checked=False).collect()}
+    exprs = []
+    for column in sorted({case[0] for case in DIRTY}):
+        c = spec.BY_NAME[column]
+        reason = cleaning.lenient_reason(c)
+        failure = cleaning.strict_failure(c)
+        exprs += [
+            cleaning.lenient_value(c).alias(f"v_{column}"),
+            (reason if reason is not None else F.lit(None).cast("string")).alias(f"why_{column}"),
+            cleaning.strict_value(c).alias(f"s_{column}"),
+            (failure if failure is not None else F.lit(False)).alias(f"bad_{column}"),
+        ]
+    single = {r["id"]: r for r in bronze.select("id", *exprs).collect()}
+    for i, (column, raw, *_rest) in enumerate(DIRTY):
+        row = single[i]
+        why = staged[i][f"_why_{column}"] if f"_why_{column}" in staged[i] else None
+        assert row[f"why_{column}"] == why, (column, raw)
+        if why is None:
+            assert row[f"v_{column}"] == staged[i][column], (column, raw)
+        if not row[f"bad_{column}"]:
+            assert row[f"s_{column}"] == strict[i][column], (column, raw)
