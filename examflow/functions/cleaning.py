@@ -74,10 +74,17 @@ def _is_plain_number(text: SparkColumn) -> SparkColumn:
     return F.translate(text, _PLAIN_NUMBER_CHARS, "") == F.lit("")
 
 
+# Digit strings up to this length are exact in a double, so reading them as a
+# long gives the same number as Python's float, without a floating-point parse.
+_EXACT_DIGITS = 15
+
+
 def _lenient_parse(cleaned, target) -> SparkColumn:
     pointed = F.translate(_col(cleaned), ",", ".")
+    digits_only = (F.translate(pointed, "0123456789", "") == F.lit("")) & (F.length(pointed) <= _EXACT_DIGITS)
     return (
-        F.when(_is_plain_number(pointed), pointed.try_cast(target))
+        F.when(digits_only, pointed.try_cast("bigint").cast(target))
+        .when(_is_plain_number(pointed), pointed.try_cast(target))
         .when(pointed.rlike(FLOAT_PATTERN), F.regexp_replace(pointed, "_", "").try_cast(target))
     )
 
@@ -147,12 +154,17 @@ def text_value(cleaned, size: int) -> SparkColumn:
     return F.substring(_col(cleaned), 1, size)
 
 
+def _is_ascii_digit(ch: SparkColumn) -> SparkColumn:
+    # `ch` is one character; any other character sorts outside '0'..'9'.
+    return ch.between(F.lit("0"), F.lit("9"))
+
+
 def code_value(ch, dtype: T.DataType) -> SparkColumn:
     """Type a code from its first character: a digit, or a boolean flag letter."""
     ch = _col(ch)
     if isinstance(dtype, T.BooleanType):
         return F.when(ch.isin(*spec.FLAG_TRUE_CHARS), F.lit(True)).when(ch.isin(*spec.FLAG_FALSE_CHARS), F.lit(False))
-    return F.when(ch.rlike("^[0-9]$"), ch.cast(dtype))
+    return F.when(_is_ascii_digit(ch), ch.try_cast(dtype))
 
 
 def code_reason(ch, dtype: T.DataType) -> SparkColumn:
@@ -161,7 +173,7 @@ def code_reason(ch, dtype: T.DataType) -> SparkColumn:
     if isinstance(dtype, T.BooleanType):
         ok = ch.isin(*spec.FLAG_TRUE_CHARS, *spec.FLAG_FALSE_CHARS)
     else:
-        ok = ch.rlike("^[0-9]$")
+        ok = _is_ascii_digit(ch)
     return F.when(ch.isNotNull() & ~ok, F.lit(BAD_CODE))
 
 
@@ -208,15 +220,16 @@ def strict_number_text(column: spec.Column, c=None) -> SparkColumn:
 
 
 def strict_parse(column: spec.Column, text) -> SparkColumn:
-    """Exact decimal a strict number reads as (rounded to 2 places for scores); NULL if malformed."""
+    """Exact number a strict value reads as (a bigint, or a decimal rounded to 2 places for scores); NULL if malformed."""
     text = _col(text)
     body = F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
     if column.strict == spec.STRICT_DECIMAL:
         plain = F.translate(text, "0123456789.", "") == F.lit("")
         pattern, target = STRICT_DECIMAL_PATTERN, T.DecimalType(38, 2)
     else:
+        # Every integer column fits a bigint; a longer number fails the cast and the check.
         plain = F.translate(text, "0123456789", "") == F.lit("")
-        pattern, target = STRICT_INT_PATTERN, T.DecimalType(38, 0)
+        pattern, target = STRICT_INT_PATTERN, T.LongType()
     # Plain digits (and at most one point, which the cast checks) skip the pattern.
     return F.when(plain, text.try_cast(target)).when(text.rlike(pattern), body.try_cast(target))
 
@@ -226,7 +239,7 @@ def strict_fits(column: spec.Column, parsed) -> SparkColumn:
     if column.strict == spec.STRICT_DECIMAL:
         return _score_fits(parsed)
     lo, hi = spec.INT_RANGES[column.dtype.simpleString()]
-    return parsed.between(F.lit(lo).cast(T.DecimalType(38, 0)), F.lit(hi).cast(T.DecimalType(38, 0)))
+    return parsed.between(F.lit(lo), F.lit(hi))
 
 
 def strict_parsed_failure(column: spec.Column, text, parsed) -> SparkColumn:

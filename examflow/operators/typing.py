@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from examflow import spec
 from examflow.functions import cleaning as C
+from examflow.session import tune_codegen
 
 
 def _t(name: str) -> str:
@@ -103,6 +104,7 @@ def lenient_typed(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (
 
     With `raw`, the Bronze text of each column is carried along as ``_raw_<column>``.
     """
+    tune_codegen(bronze.sparkSession)
     carried = ["bronze_id", *keep, *([_raw(c.name) for c in spec.COLUMNS] if raw else [])]
     cleaned = bronze.select(
         F.col(id_col).alias("bronze_id"),
@@ -161,6 +163,7 @@ def lenient_rejects(bronze: DataFrame, id_col: str = "id") -> DataFrame:
 
 def _strict_parsed(bronze: DataFrame, id_col: str, keep: Sequence[str], raw: bool) -> DataFrame:
     """bronze_id, `keep`, final text/flag values, and trimmed text plus parsed number per number column."""
+    tune_codegen(bronze.sparkSession)
     carried = ["bronze_id", *keep, *([_raw(c.name) for c in spec.COLUMNS] if raw else [])]
     texts = bronze.select(
         F.col(id_col).alias("bronze_id"),

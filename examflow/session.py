@@ -7,6 +7,20 @@ import os
 from pyspark.sql import SparkSession
 
 
+# HotSpot does not JIT-compile methods above 8,000 bytes of bytecode; a whole-stage
+# method between that and Spark's default limit (65,535) would run interpreted.
+# With the lower limit Spark falls back to per-operator code for such stages.
+HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
+JIT_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+
+
+def tune_codegen(spark: SparkSession) -> None:
+    """Apply the JIT-sized method limit to a session that still has Spark's default."""
+    if spark.conf.get(HUGE_METHOD_CONF, _SPARK_DEFAULT_METHOD_LIMIT) == _SPARK_DEFAULT_METHOD_LIMIT:
+        spark.conf.set(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "examflow") -> SparkSession:
     """A session with adaptive execution on, UTC time stamps and ANSI casts."""
     builder = (
@@ -18,6 +32,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
     )
     if master:
         builder = builder.master(master)
