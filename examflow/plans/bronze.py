@@ -8,6 +8,7 @@ name, stores the missing-value tokens as NULL, numbers rows 1..N in load order
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,8 @@ from examflow.sinks.layers import LayerStore
 from examflow.sinks.workspace import run_store
 from examflow.sources.tables import RAW_LINES, read_table
 
+log = logging.getLogger(__name__)
+
 LINEAGE = ("source_archive", "line_number")
 BRONZE_TABLE = "bronze"
 
@@ -115,7 +118,7 @@ def missing_tokens(raw: DataFrame) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Build the Bronze layer from the delivered lines and return the stored table."""
     store = run_store(spark, "bronze_ingest")
-    write_bronze(store, read_table(spark, tables, RAW_LINES, balance=False))
+    log.info("bronze load: %s", write_bronze(store, read_table(spark, tables, RAW_LINES, balance=False)))
     return store.read(BRONZE_TABLE)
 
 

@@ -151,14 +151,14 @@ def _bronze(spark: SparkSession, tables: str) -> DataFrame:
 def silver_lenient(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient Silver of the stored Bronze, published with its rejects; returns the stored table."""
     store = run_store(spark, "silver_lenient")
-    write_silver_lenient(store, _bronze(spark, tables))
+    log.info("lenient silver load: %s", write_silver_lenient(store, _bronze(spark, tables)))
     return store.read(SILVER_TABLE)
 
 
 def silver_strict(spark: SparkSession, tables: str) -> DataFrame:
     """Strict Silver of the stored Bronze; fails naming a column on a value that does not cast."""
     store = run_store(spark, "silver_strict")
-    write_silver_strict(store, _bronze(spark, tables))
+    log.info("strict silver load: %s", write_silver_strict(store, _bronze(spark, tables)))
     return store.read(SILVER_TABLE)
 
 
