@@ -153,6 +153,36 @@ def threshold_share_by_state(silver: DataFrame) -> DataFrame:
     )
 
 
+# Subjects with their attendance columns; codes: 0 absent, 1 present, 2 eliminated.
+ATTENDANCE = (("cn", "tp_presenca_cn"), ("ch", "tp_presenca_ch"), ("lc", "tp_presenca_lc"), ("mt", "tp_presenca_mt"))
+ATTENDANCE_CODES = (("absent", 0), ("present", 1), ("eliminated", 2))
+
+
+def attendance_by_state(silver: DataFrame) -> DataFrame:
+    """Per exam state and subject: non-trainees present, absent, eliminated, and with another or no code.
+
+    Counted in one grouped pass per state (16 conditional counts), then turned
+    into one row per subject, so the shuffle carries one row per state per task.
+    """
+    kept = require_key(exclude_flagged(silver), "sg_uf_prova").withColumnRenamed("sg_uf_prova", "sg_uf")
+    aggs = [F.count(F.lit(1)).alias("total")]
+    for subject, col in ATTENDANCE:
+        aggs += [F.count_if(F.col(col) == F.lit(code)).alias(f"{name}_{subject}") for name, code in ATTENDANCE_CODES]
+    counted = kept.groupBy("sg_uf").agg(*aggs)
+    per_subject = F.array(
+        *[
+            F.struct(
+                F.lit(subject).alias("subject"),
+                *[F.col(f"{name}_{subject}").alias(name) for name, _ in ATTENDANCE_CODES],
+                (F.col("total") - sum(F.col(f"{name}_{subject}") for name, _ in ATTENDANCE_CODES)).alias("other"),
+                F.col("total").alias("total_participantes"),
+            )
+            for subject, _ in ATTENDANCE
+        ]
+    )
+    return counted.select("sg_uf", F.inline(per_subject))
+
+
 def state_policy_diff(lenient_report: DataFrame, strict_report: DataFrame) -> DataFrame:
     """By-state counts and overall means under both policies, side by side (full outer on state)."""
     left = lenient_report.select("sg_uf", F.col("total_participantes").alias("total_lenient"), F.col("media_geral").alias("media_geral_lenient"))
@@ -252,6 +282,11 @@ def gold_by_state_policy_diff(spark: SparkSession, tables: str) -> DataFrame:
     return state_policy_diff(by_state(_lenient(spark, tables)), by_state(_strict(spark, tables)))
 
 
+def attendance_by_state_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Per exam state and subject, attendance of non-trainees over lenient Silver of the stored Bronze."""
+    return attendance_by_state(_lenient(spark, tables))
+
+
 def composite_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every lenient Silver row's overall score: the five scores, missing as 0, over five."""
     silver = silver_lenient_rows(read_table(spark, tables, STORED_BRONZE))

@@ -152,3 +152,17 @@ def test_refresh_counts_agree_with_the_layers(spark, small):
     summary = {r.layer: r for r in pipelines.load_summary(spark, small).collect()}
     assert summary["bronze"].rows_loaded == raw_rows
     assert counts["gold_essay_distribution"] <= 8 and counts["gold_by_school_type"] >= 1
+
+
+def test_attendance_matches_a_brute_force_count(spark, small, bronze_pdf):
+    from examflow.plans import gold
+
+    got = {(r.sg_uf, r.subject): (r.absent, r.present, r.eliminated, r.other, r.total_participantes) for r in gold.attendance_by_state_query(spark, small).collect()}
+    counts = defaultdict(Counter)
+    for v in _lenient_frame(bronze_pdf):
+        if v["in_treineiro"] is False and v["sg_uf_prova"] is not None:
+            for subject in ("cn", "ch", "lc", "mt"):
+                code = v[f"tp_presenca_{subject}"]
+                counts[(v["sg_uf_prova"], subject)][{0: "absent", 1: "present", 2: "eliminated"}.get(code, "other")] += 1
+    expected = {k: (c["absent"], c["present"], c["eliminated"], c["other"], sum(c.values())) for k, c in counts.items()}
+    assert got == expected
