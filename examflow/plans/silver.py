@@ -75,14 +75,16 @@ def strict_silver(bronze: DataFrame, run_at: datetime | None = None) -> DataFram
 def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Publish lenient Silver and its rejects; report rows read, loaded and rejected."""
     run_at = run_at or run_time()
-    store.publish(lenient_rejects(bronze), REJECTS_TABLE)
+    # Bronze rows are counted while the rejects pass reads them.
+    counted, read_obs = observed_count(bronze, "bronze_rows_read")
+    store.publish(lenient_rejects(counted), REJECTS_TABLE)
     # Kept ids are all ids but the (few) rejected ones: no second pass of the reject checks.
     rejected = store.read(REJECTS_TABLE).select("bronze_id").distinct()
     kept_ids = bronze.select(F.col("id").alias("bronze_id")).join(rejected, "bronze_id", "left_anti")
     rows, obs = observed_count(silver_lenient_rows(bronze, run_at, kept_ids), "silver_rows")
     store.publish(rows, SILVER_TABLE)
     loaded = int(obs.get["rows"])
-    read = bronze.count()
+    read = int(read_obs.get["rows"])
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
 
