@@ -110,7 +110,7 @@ def chunk_accounting(bronze: DataFrame, chunk_rows: int = spec.LOADER_CHUNK_ROWS
 
 
 def dropped_chunks(bronze: DataFrame, chunk_rows: int = spec.LOADER_CHUNK_ROWS) -> DataFrame:
-    """Chunks the original row-by-row loader lost because they held at least one unstorable row."""
+    """Chunks a row-by-row loader that commits every 10,000 rows loses: those holding an unstorable row."""
     return (
         chunk_accounting(bronze, chunk_rows)
         .groupBy("chunk_no")
@@ -127,7 +127,7 @@ def dropped_chunks(bronze: DataFrame, chunk_rows: int = spec.LOADER_CHUNK_ROWS)
 def silver_lenient_chunked_rows(
     bronze: DataFrame, run_at: datetime | None = None, chunk_rows: int = spec.LOADER_CHUNK_ROWS
 ) -> DataFrame:
-    """Lenient Silver as the chunked loader produced it: whole chunks dropped around each reject.
+    """Lenient Silver as a chunk-committing loader produces it: whole chunks dropped around each reject.
 
     A chunk holds at most `chunk_rows` rows, so the window that spots a reject
     in a row's chunk is bounded whatever the skew.
@@ -177,12 +177,12 @@ def silver_rejects_from_delivery(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_reference_chunk_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """The 10,000-row chunks the original loader dropped, with their id range and reject count."""
+    """The 10,000-row chunks a chunk-committing loader drops, with their id range and reject count."""
     return dropped_chunks(_bronze(spark, tables))
 
 
 def silver_lenient_chunked(spark: SparkSession, tables: str) -> DataFrame:
-    """Lenient Silver as the original chunked loader built it; returns the stored table."""
+    """Lenient Silver as a chunk-committing loader builds it; returns the stored table."""
     store = run_store(spark, "silver_lenient_chunked")
     store.publish(silver_lenient_chunked_rows(_bronze(spark, tables)), SILVER_TABLE)
     return store.read(SILVER_TABLE)

@@ -162,8 +162,8 @@ ESSAY_TOP_BAND = "7 - Nota 1000"
 # Mathematics score a candidate must exceed to count in the share above it.
 TOP_SCORE_THRESHOLD = 700
 
-# Rows per chunk of the original row-by-row loader; one unstorable row lost
-# its whole chunk there.
+# Rows per commit of a row-by-row loader; one unstorable row loses its whole
+# chunk there, which the chunk accounting reproduces.
 LOADER_CHUNK_ROWS = 10_000
 
 
