@@ -29,6 +29,7 @@ def test_dense_ids_start_and_empty_input(spark):
 
 
 def _bronze_block(spark, n, bad_id=None):
+    """A made-up Bronze block of `n` rows; row `bad_id` holds an age code too large to store."""
     cols = ", ".join(f"{c} string" for c in spec.COLUMN_NAMES)
     df = spark.range(1, n + 1).select(
         "id",

@@ -13,6 +13,7 @@ from examflow.plans import gold
 from examflow.sources.tables import read_table
 from tests import reference_typing as ref
 
+# Random values made up for the test: numbers with padding, words and arbitrary text.
 SPACES = [" ", "\t", " ", " ", "\x1c", "　", "\n"]
 number_text = st.from_regex(r"\A[+-]?([0-9]{1,6}(_[0-9]{1,3})?)?([.,][0-9]{0,4})?([eE][+-]?[0-9]{1,3})?\Z", fullmatch=True)
 words = st.sampled_from(["inf", "-Infinity", "nan", "NaN", "None", "nan ", "1d", "0x1F", "1__0", "_1", "١٢", "abc", "", "S", "t", "Y", "o"])

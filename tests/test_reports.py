@@ -14,7 +14,8 @@ SCHEMA = (
     "nu_nota_cn decimal(6,2), nu_nota_ch decimal(6,2), nu_nota_lc decimal(6,2), nu_nota_mt decimal(6,2), nu_nota_redacao decimal(6,2)"
 )
 N = None
-# state, age band, school type, trainee, municipality, cn, ch, lc, mt, essay -- and what each row exercises
+# Candidate rows made up for the test: state, age band, school type, trainee,
+# municipality, cn, ch, lc, mt, essay -- and what each row exercises.
 GOLDEN = [
     ("SP", 3, 2, False, 1, D("500"), D("600"), D("550"), D("700"), D("800")),  # 700 is not above 700
     ("SP", 3, 3, False, 1, D("650.5"), D("700"), D("620"), D("700.01"), D("1000")),  # half-cent tie; top band

@@ -13,8 +13,8 @@ from examflow.plans.bronze import bronze_rows
 from examflow.sources.tables import read_table
 from tests import reference_typing as ref
 
-# (column, raw value, lenient result, strict result); "reject" sets the row
-# aside, "error" fails the strict job.
+# Deliberately dirty values, made up for the test: (column, raw value, lenient
+# result, strict result); "reject" sets the row aside, "error" fails the strict job.
 DIRTY = [
     ("tp_faixa_etaria", " 7 ", 7, 7),
     ("tp_faixa_etaria", " ", None, None),
