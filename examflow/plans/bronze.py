@@ -64,8 +64,7 @@ def write_bronze(store: LayerStore, raw: DataFrame, run_at: datetime | None = No
 
 def append_lines(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Append newly delivered lines to the stored Bronze, ids continuing after the current maximum."""
-    current = store.read(BRONZE_TABLE)
-    last_id = current.agg(F.max("id")).first()[0] or 0
+    last_id = store.max_value(BRONZE_TABLE, "id") or 0
     rows, obs = observed_count(bronze_rows(raw, run_at or run_time(), start=last_id + 1), "bronze_append")
     store.append(rows, BRONZE_TABLE)
     loaded = int(obs.get["rows"])

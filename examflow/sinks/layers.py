@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examflow.operators.balance import balanced
 
@@ -107,6 +108,34 @@ class LayerStore:
         writer.parquet(path)
         return path
 
+    def max_value(self, name: str, column: str):
+        """Largest value of a column in the current version, read from the Parquet footers.
+
+        The DataSource V2 Parquet reader with aggregate pushdown answers MIN/MAX
+        from each file's statistics, so this reads no column data however large
+        the table is.  Both settings apply to this one query only.
+        """
+        path = self.current(name)
+        if path is None:
+            raise TableNotFoundError(f"table {name!r} has no committed version")
+        settings = {
+            "spark.sql.parquet.aggregatePushdown": "true",
+            "spark.sql.sources.useV1SourceList": ",".join(
+                s for s in self.spark.conf.get("spark.sql.sources.useV1SourceList", "").split(",") if s and s != "parquet"
+            ),
+        }
+        previous = {k: self.spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            self.spark.conf.set(k, v)
+        try:
+            return self.spark.read.parquet(path).agg(F.max(column)).first()[0]
+        finally:
+            for k, v in previous.items():
+                if v is None:
+                    self.spark.conf.unset(k)
+                else:
+                    self.spark.conf.set(k, v)
+
     def register_views(self, *names: str) -> list[str]:
         """Expose the current version of each table as a temporary view of the same name."""
         registered = []
