@@ -133,14 +133,20 @@ def lenient_kept_ids(bronze: DataFrame, id_col: str = "id") -> DataFrame:
     return flagged.select(F.inline(F.when(~F.col("rejected"), F.array(F.struct("bronze_id")))))
 
 
-def lenient_rows(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = ()) -> DataFrame:
-    """Bronze rows the lenient load keeps, typed: bronze_id, `keep` and the 40 columns.
+def lenient_rows(
+    bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Bronze rows the lenient load keeps, typed: bronze_id, `keep` and the 40 columns (or just `columns`).
 
     Rows are kept or dropped by a generator (one row or none per input row)
     rather than a filter: Catalyst would push a filter below the stacked
     projections and re-evaluate every parse inside the reject condition.
+    Catalyst does not prune unused fields through the generator, so callers
+    that read a few columns name them in `columns`; the reject checks always
+    cover every column.
     """
-    kept = F.when(~any_reason(), F.array(F.struct("bronze_id", *keep, *spec.COLUMN_NAMES)))
+    wanted = list(spec.COLUMN_NAMES if columns is None else columns)
+    kept = F.when(~any_reason(), F.array(F.struct("bronze_id", *keep, *wanted)))
     return lenient_typed(bronze, id_col, keep).select(F.inline(kept))
 
 

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow import spec
 from examflow.functions import measures
 from examflow.operators.projection import exclude_flagged, require_key
 from examflow.operators.reports import (
@@ -202,8 +203,20 @@ def publish_report(store: LayerStore, name: str, report: DataFrame, *order) -> D
 # ---------------------------------------------------------------- queries ---
 
 
+# The typed columns the reports read.
+REPORT_COLUMNS = (
+    "in_treineiro",
+    "sg_uf_prova",
+    "tp_faixa_etaria",
+    "tp_escola",
+    "co_municipio_prova",
+    *spec.SCORE_COLUMNS,
+    *(col for _, col in ATTENDANCE),
+)
+
+
 def _lenient(spark: SparkSession, tables: str) -> DataFrame:
-    return lenient_rows(read_table(spark, tables, STORED_BRONZE))
+    return lenient_rows(read_table(spark, tables, STORED_BRONZE), columns=REPORT_COLUMNS)
 
 
 def _strict(spark: SparkSession, tables: str) -> DataFrame:

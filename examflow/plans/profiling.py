@@ -36,7 +36,8 @@ def approx_score_quantiles_by_state(spark: SparkSession, tables: str, accuracy:
     ``percentile_approx`` keeps a mergeable sketch per state on every task, so a
     state holding a sixth of all rows never gathers its scores in one place.
     """
-    silver = require_key(exclude_flagged(lenient_rows(read_table(spark, tables, STORED_BRONZE))), "sg_uf_prova")
+    typed = lenient_rows(read_table(spark, tables, STORED_BRONZE), columns=["in_treineiro", "sg_uf_prova", "nu_nota_mt"])
+    silver = require_key(exclude_flagged(typed), "sg_uf_prova")
     q = F.percentile_approx("nu_nota_mt", [0.25, 0.5, 0.75], accuracy)
     return (
         silver.groupBy(F.col("sg_uf_prova").alias("sg_uf"))
