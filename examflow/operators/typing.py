@@ -4,8 +4,8 @@ Each policy is a short stack of projections over Bronze built from the column
 specification: clean each value once, parse it once, then derive the stored
 value and the reject reason (lenient) or the failure check (strict) from the
 parsed value.  Catalyst keeps the stacked projections apart where collapsing
-them would repeat a regular expression, and each stays small enough for
-whole-stage code generation.  No shuffle, no Python.
+them would repeat a parse.  The generated code for all forty columns is large;
+``tune_codegen`` keeps it in methods the JIT compiles.  No shuffle, no Python.
 """
 
 from __future__ import annotations
