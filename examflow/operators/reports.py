@@ -78,3 +78,55 @@ def dimension_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 def with_run_time(df: DataFrame, column: str, run_at) -> DataFrame:
     """Add an audit time column holding one value for the whole run."""
     return df.withColumn(column, F.lit(run_at).cast(T.TimestampType()))
+
+
+# ---------------------------------------------------------------- one pass ---
+#
+# The reports differ only in their grouping key, so they can share one scan
+# and one shuffle: a grouping-sets aggregate keeps exact sums and counts per
+# (report key, value), and each report is derived from its slice.  Dropping a
+# report's NULL-key group is the same as filtering NULL keys before grouping.
+
+
+def _partials(scores=tuple(col for _, col in SUBJECT_MEANS)) -> list:
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("nu_nota_mt") > F.lit(700)).alias("_above")]
+    for col in scores:
+        aggs += [F.sum(F.col(col).cast(T.DecimalType(8, 2))).alias(f"_sum_{col}"), F.count(col).alias(f"_n_{col}")]
+    aggs.append(F.sum(measures.zero_filled_total()).alias("_sum_total"))
+    return aggs
+
+
+def grouped_partials(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact partial sums and counts per value of each key, in one aggregation (grouping sets)."""
+    return df.groupingSets([[k] for k in keys], *keys).agg(*_partials(), F.grouping_id().alias("_set"))
+
+
+def slice_for(partials: DataFrame, keys: Sequence[str], key: str) -> DataFrame:
+    """The rows of one key's grouping set, without its NULL-key group."""
+    set_id = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k != key)
+    return partials.where((F.col("_set") == F.lit(set_id)) & F.col(key).isNotNull())
+
+
+def summary_from_partials(
+    partials: DataFrame, keys: Sequence[str], means: Sequence[tuple[str, str]] = SUBJECT_MEANS, with_share_above: bool = False
+) -> DataFrame:
+    """score_summary's columns, computed from exact partial sums and counts and rounded once."""
+    cols = [*keys, F.col("_rows").alias("total_participantes")]
+    for out, col in means:
+        mean = F.try_divide(F.col(f"_sum_{col}"), F.col(f"_n_{col}").cast(T.DecimalType(19, 0)))
+        cols.append(measures.rounded(mean).alias(out))
+    rows = (F.col("_rows") * F.lit(len(SUBJECT_MEANS))).cast(T.DecimalType(19, 0))
+    cols.append(measures.rounded(F.col("_sum_total") / rows).alias("media_geral"))
+    if with_share_above:
+        cols.append(measures.safe_percent(F.col("_above"), F.col("_rows")).alias("perc_nota_acima_700"))
+    return partials.select(*cols)
+
+
+def histogram_from_partials(partials: DataFrame, key: str) -> DataFrame:
+    """band_histogram's columns from the band slice of the partials."""
+    return partials.select(
+        key,
+        measures.band_ordinal(key).alias("ordem"),
+        F.col("_rows").alias("total_participantes"),
+        measures.safe_percent(F.col("_rows"), F.sum("_rows").over(Window.partitionBy())).alias("percentual"),
+    )

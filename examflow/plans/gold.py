@@ -26,7 +26,11 @@ from examflow.operators.reports import (
     band_histogram,
     dimension_join,
     distinct_dimension,
+    grouped_partials,
+    histogram_from_partials,
     score_summary,
+    slice_for,
+    summary_from_partials,
 )
 from examflow.operators.typing import lenient_rows, strict_rows
 from examflow.plans.common import run_time_column
@@ -193,6 +197,52 @@ def state_policy_diff(lenient_report: DataFrame, strict_report: DataFrame) -> Da
     )
 
 
+ONE_PASS_KEYS = ["sg_uf", "tp_faixa_etaria", "tp_escola", "faixa_nota"]
+
+
+def report_partials(silver: DataFrame) -> DataFrame:
+    """Exact sums and counts of non-trainees per state, age band, school type and essay band, in one pass."""
+    kept = exclude_flagged(silver).select(
+        F.col("sg_uf_prova").alias("sg_uf"),
+        "tp_faixa_etaria",
+        "tp_escola",
+        measures.essay_band().alias("faixa_nota"),
+        *spec.SCORE_COLUMNS,
+    )
+    return grouped_partials(kept, ONE_PASS_KEYS)
+
+
+def reports_from_partials(partials: DataFrame, run_at: datetime | None = None, strict: bool = False) -> dict[str, DataFrame]:
+    """The by-state, (age band,) school-type and essay reports cut from ``report_partials``."""
+    keys = ONE_PASS_KEYS
+    state = summary_from_partials(slice_for(partials, keys, "sg_uf"), ["sg_uf"])
+    school = summary_from_partials(slice_for(partials, keys, "tp_escola"), ["tp_escola"], MATH_AND_ESSAY, with_share_above=True)
+    reports = {
+        BY_STATE: _stamp(state, run_at).orderBy(*by_state_order()),
+        BY_SCHOOL_TYPE: _stamp(school.select(*_school_columns(["tp_escola"])), run_at).orderBy("tp_escola"),
+        ESSAY_DISTRIBUTION: _stamp(histogram_from_partials(slice_for(partials, keys, "faixa_nota"), "faixa_nota"), run_at).orderBy("ordem"),
+    }
+    if not strict:
+        age = summary_from_partials(slice_for(partials, keys, "tp_faixa_etaria"), ["tp_faixa_etaria"], MATH_AND_ESSAY)
+        reports[BY_AGE_BAND] = _stamp(
+            age.select(
+                "tp_faixa_etaria",
+                measures.age_label().alias("descricao_faixa"),
+                "total_participantes",
+                "media_matematica",
+                "media_redacao",
+                "media_geral",
+            ),
+            run_at,
+        ).orderBy("tp_faixa_etaria")
+    return reports
+
+
+def reports_in_one_pass(silver: DataFrame, run_at: datetime | None = None, strict: bool = False) -> dict[str, DataFrame]:
+    """The by-state, (age band,) school-type and essay reports from one scan and one shuffle of Silver."""
+    return reports_from_partials(report_partials(silver), run_at, strict)
+
+
 def publish_report(store: LayerStore, name: str, report: DataFrame, *order) -> DataFrame:
     """Replace a report table whole and return it as stored, in report order."""
     store.publish(report.coalesce(1), name)

@@ -114,3 +114,18 @@ def test_empty_input_gives_empty_reports(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for builder in (gold.by_state, gold.by_age_band, gold.by_school_type, gold.essay_distribution):
         assert builder(empty).count() == 0
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_one_pass_reports_equal_the_separate_ones(silver, strict):
+    together = gold.reports_in_one_pass(silver, strict=strict)
+    separate = {
+        gold.BY_STATE: gold.by_state(silver),
+        gold.BY_SCHOOL_TYPE: gold.by_school_type(silver),
+        gold.ESSAY_DISTRIBUTION: gold.essay_distribution(silver),
+    }
+    if not strict:
+        separate[gold.BY_AGE_BAND] = gold.by_age_band(silver)
+    assert set(together) == set(separate)
+    for name, report in separate.items():
+        assert [tuple(r)[:-1] for r in together[name].collect()] == [tuple(r)[:-1] for r in report.collect()], name
