@@ -93,3 +93,18 @@ def test_bronze_rules_on_raw_lines(spark):
     assert "EXTRA" not in rows[0].asDict()
     with pytest.raises(ValueError, match="NU_ANO"):
         bronze_rows(raw.drop("NU_ANO"))
+
+
+def test_object_store_scan_reads_the_chosen_member_and_fails_on_a_missing_archive(spark, tmp_path):
+    from examflow.sources.archives import object_store_scan
+
+    root = tmp_path / "bucket"
+    (root / "lote").mkdir(parents=True)
+    # Made-up archive: the listing chooses the second CSV, which the name rule alone would not.
+    _write_zip(root / "lote" / "one.zip", [("a/MICRODADOS_X.csv", b"NU_INSCRICAO;NO_MUNICIPIO_PROVA;Q001\r\n9;x;Z\r\n"), ("a/dados.csv", TEXT.encode("latin-1"))])
+    rows = object_store_scan(spark, f"file://{root}", ["lote/one.zip"], HEADER, members={"lote/one.zip": "a/dados.csv"}).collect()
+    assert sorted(r.line_number for r in rows) == [2, 3, 5, 6, 7] and {r.source_archive for r in rows} == {"lote/one.zip"}
+    by_rule = object_store_scan(spark, f"file://{root}", ["lote/one.zip"], HEADER).collect()
+    assert [(r.NU_INSCRICAO, r.Q001) for r in by_rule] == [("9", "Z")]
+    with pytest.raises(Exception):
+        object_store_scan(spark, f"file://{root}", ["lote/one.zip", "lote/missing.zip"], HEADER).collect()
