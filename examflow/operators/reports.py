@@ -88,7 +88,8 @@ def with_run_time(df: DataFrame, column: str, run_at) -> DataFrame:
 # report's NULL-key group is the same as filtering NULL keys before grouping.
 
 
-def _partials(scores=tuple(col for _, col in SUBJECT_MEANS)) -> list:
+def partial_aggregates(scores=tuple(col for _, col in SUBJECT_MEANS)) -> list:
+    """Aggregates whose results are exact partial sums and counts (streaming state keeps these too)."""
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("nu_nota_mt") > F.lit(700)).alias("_above")]
     for col in scores:
         aggs += [F.sum(F.col(col).cast(T.DecimalType(8, 2))).alias(f"_sum_{col}"), F.count(col).alias(f"_n_{col}")]
@@ -98,7 +99,7 @@ def _partials(scores=tuple(col for _, col in SUBJECT_MEANS)) -> list:
 
 def grouped_partials(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact partial sums and counts per value of each key, in one aggregation (grouping sets)."""
-    return df.groupingSets([[k] for k in keys], *keys).agg(*_partials(), F.grouping_id().alias("_set"))
+    return df.groupingSets([[k] for k in keys], *keys).agg(*partial_aggregates(), F.grouping_id().alias("_set"))
 
 
 def slice_for(partials: DataFrame, keys: Sequence[str], key: str) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from examflow import spec
-from examflow.functions import measures
 from examflow.operators.projection import exclude_flagged, require_key
-from examflow.operators.reports import SUBJECT_MEANS
+from examflow.operators.reports import partial_aggregates, summary_from_partials
 from examflow.operators.typing import lenient_rejects, lenient_rows
 from examflow.sinks.layers import LayerStore
 
@@ -73,26 +72,12 @@ def read_stream_rejects(spark: SparkSession, target: str) -> DataFrame:
 def state_partials(silver_rows: DataFrame) -> DataFrame:
     """Streaming aggregation state of the by-state report: exact sums and counts per state."""
     kept = require_key(exclude_flagged(silver_rows), "sg_uf_prova").withColumnRenamed("sg_uf_prova", "sg_uf")
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for _, col in SUBJECT_MEANS:
-        aggs += [F.sum(F.col(col).cast(T.DecimalType(8, 2))).alias(f"sum_{col}"), F.count(col).alias(f"n_{col}")]
-    aggs.append(F.sum(measures.zero_filled_total()).alias("sum_total"))
-    return kept.groupBy("sg_uf").agg(*aggs)
+    return kept.groupBy("sg_uf").agg(*partial_aggregates())
 
 
 def report_from_partials(partials: DataFrame) -> DataFrame:
     """The by-state report from exact sums and counts, rounded once at output."""
-    cols = [F.col("sg_uf"), F.col("rows").alias("total_participantes")]
-    for out, col in SUBJECT_MEANS:
-        cols.append(
-            measures.rounded(F.try_divide(F.col(f"sum_{col}"), F.col(f"n_{col}").cast(T.DecimalType(19, 0)))).alias(out)
-        )
-    cols.append(
-        measures.rounded(F.col("sum_total") / (F.col("rows") * F.lit(len(spec.SCORE_COLUMNS))).cast(T.DecimalType(19, 0))).alias(
-            "media_geral"
-        )
-    )
-    return partials.select(*cols, _now().alias("atualizado_em"))
+    return summary_from_partials(partials, ["sg_uf"]).withColumn("atualizado_em", _now())
 
 
 class StateReportWriter:
@@ -117,7 +102,7 @@ def run_state_report_stream(
 ) -> None:
     """Keep the by-state report current over every landed Bronze file, then stop."""
     stream = spark.readStream.schema(bronze_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    partials = state_partials(lenient_rows(stream))
+    partials = state_partials(lenient_rows(stream, columns=["in_treineiro", "sg_uf_prova", *spec.SCORE_COLUMNS]))
     (
         partials.writeStream.outputMode("complete")
         .foreachBatch(StateReportWriter(store, name))
