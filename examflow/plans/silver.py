@@ -129,18 +129,21 @@ def silver_lenient_chunked_rows(
 ) -> DataFrame:
     """Lenient Silver as a chunk-committing loader produces it: whole chunks dropped around each reject.
 
-    A chunk holds at most `chunk_rows` rows, so the window that spots a reject
-    in a row's chunk is bounded whatever the skew.
+    Kept rows are whole chunks, so a kept row's id is its rank minus the rows
+    of the dropped chunks before it.  Ranks, chunk flags and offsets are worked
+    out on the narrow (id, rejected) table; the typed rows are joined to their
+    new ids once.  The per-chunk table has one row per 10,000 Bronze rows.
     """
-    chunk = Window.partitionBy("chunk_no")
-    clean_ids = (
-        chunk_accounting(bronze, chunk_rows)
-        .withColumn("chunk_has_reject", F.max(F.col("rejected").cast("int")).over(chunk))
-        .where(F.col("chunk_has_reject") == 0)
-        .select("id")
+    ranked = chunk_accounting(bronze, chunk_rows)
+    chunks = ranked.groupBy("chunk_no").agg(F.count(F.lit(1)).alias("size"), F.max(F.col("rejected").cast("int")).alias("dirty"))
+    before = Window.orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
+    dropped_before = F.coalesce(F.sum(F.col("size") * F.col("dirty")).over(before), F.lit(0))
+    clean_chunks = chunks.select("chunk_no", "dirty", dropped_before.alias("dropped_before")).where(F.col("dirty") == 0)
+    new_ids = ranked.join(clean_chunks, "chunk_no").select(
+        F.col("id").alias("bronze_id"), (F.col("rank") - F.col("dropped_before")).alias("id")
     )
-    kept = bronze.join(clean_ids, "id", "left_semi")
-    return silver_lenient_rows(kept, run_at)
+    typed = lenient_rows(bronze).join(new_ids, "bronze_id")
+    return typed.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at).alias("transformed_at"))
 
 
 # ---------------------------------------------------------------- queries ---

@@ -116,3 +116,11 @@ def test_strict_refresh_can_skip_layers(spark, tmp_path):
     versions = len(store.versions("silver"))
     counts = dict(refresh_strict_run(store, bronze, report_only=True, layers=("reports",)))
     assert "silver" not in counts and counts["gold_by_state"] == 0 and len(store.versions("silver")) == versions
+
+
+def test_a_lost_middle_chunk_shifts_the_later_ids(spark):
+    bronze = _bronze_block(spark, 25000, bad_id=12000)
+    kept = {r.bronze_id: r.id for r in silver_lenient_chunked_rows(bronze).select("bronze_id", "id").collect()}
+    assert len(kept) == 15000
+    assert kept[1] == 1 and kept[10000] == 10000 and 10001 not in kept and 20000 not in kept
+    assert kept[20001] == 10001 and kept[25000] == 15000
