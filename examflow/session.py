@@ -12,13 +12,21 @@ from pyspark.sql import SparkSession
 # With the lower limit Spark falls back to per-operator code for such stages.
 HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
 JIT_METHOD_LIMIT = "8000"
-_SPARK_DEFAULT_METHOD_LIMIT = "65535"
+# The typing projections carry 70 to 120 columns; fused into one whole-stage
+# method they exceed the JVM's 64 KB method size, and Spark compiles, fails and
+# falls back on every query.  Operators wider than this skip whole-stage code
+# generation from the start (per-operator code runs as fast here); the widest
+# tables themselves (50 raw columns, 43 Silver columns) stay below it.
+MAX_FIELDS_CONF = "spark.sql.codegen.maxFields"
+WIDE_STAGE_FIELDS = "60"
+_SPARK_DEFAULTS = {HUGE_METHOD_CONF: ("65535", JIT_METHOD_LIMIT), MAX_FIELDS_CONF: ("100", WIDE_STAGE_FIELDS)}
 
 
 def tune_codegen(spark: SparkSession) -> None:
-    """Apply the JIT-sized method limit to a session that still has Spark's default."""
-    if spark.conf.get(HUGE_METHOD_CONF, _SPARK_DEFAULT_METHOD_LIMIT) == _SPARK_DEFAULT_METHOD_LIMIT:
-        spark.conf.set(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
+    """Apply the code-generation limits above to a session that still has Spark's defaults."""
+    for conf, (default, tuned) in _SPARK_DEFAULTS.items():
+        if spark.conf.get(conf, default) == default:
+            spark.conf.set(conf, tuned)
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "examflow") -> SparkSession:
@@ -33,6 +41,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
+        .config(MAX_FIELDS_CONF, WIDE_STAGE_FIELDS)
     )
     if master:
         builder = builder.master(master)
