@@ -7,10 +7,13 @@ are reported by their digests and lengths, so two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import byte_bpe
+from examflow.llm import byte_bpe, chat, quality, sharding, warc
+from examflow.llm.columns import text_or_empty
+from examflow.sinks.layers import new_token
+from examflow.sinks.workspace import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,74 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations by the instruct template and report what reads back from the output."""
+    out = chat.format_conversations(turns)
+    back = chat.read_turns(F.col("formatted"))
+    lines = F.transform(back, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = out.select("conv_id", "valid_order", "formatted", lines.alias("lines"), chat.learnt_text(F.col("segments")).alias("learnt"))
+    return read.select(
+        "conv_id",
+        F.size("lines").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid_order",
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The word, symbol and repetition counts of each document and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents")
+    ordered = quality.order_rules(docs)
+    text = text_or_empty(F.col("text"))
+    measured = docs.select("doc_id", *[measure(text).alias(name) for name, measure in quality.MEASURES.items()])
+    known = {name: F.col(name) for name in quality.MEASURES}
+    base_passed = quality.passes(F.lit(""), [quality.FEW_WORDS, quality.REPETITIVE], known)
+    return measured.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~base_passed).alias("base_failed"),
+        (base_passed & quality.passes(F.lit(""), ordered, known)).alias("kept"),
+    )
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Shuffle the documents into shards by key and report each one's place, now and with one more shard."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    placed = sharding.shuffle_into_shards(docs, "doc_id", size, shards)
+    return placed.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.encode(text_or_empty(F.col("text")), "UTF-8")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to deduplicated WARC archives and report what the archives hold."""
+    path = f"{shared_folder(spark)}/archives-{new_token()}"
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    read = warc.read_archives(spark, path)
+
+    def page_id(uri: str) -> Column:
+        return F.substring(uri, len(warc.ID_PREFIX) + 1, 20).cast("long")
+
+    return read.select(
+        page_id("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
