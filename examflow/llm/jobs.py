@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import byte_bpe, chat, quality, sharding, warc
+from examflow.llm import byte_bpe, chat, embeddings, packing, quality, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
 from examflow.sinks.layers import new_token
 from examflow.sinks.workspace import shared_folder
@@ -101,3 +101,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page_id("refers_to").alias("refers_to"),
     )
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, by a checksum of the id; models never learn from their labels."""
+    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier fitted to the labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~_held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packed_documents(spark: SparkSession, folder: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """Tokenise every document and pack its pieces into sequences of at most `capacity` ids."""
+    pieces = F.posexplode(word_bpe.token_pieces(F.col("text"), capacity, end_id)).alias("piece", "ids")
+    cut = _table(spark, folder, "documents").select("doc_id", pieces)
+    items = cut.select(
+        "doc_id",
+        "piece",
+        (F.col("piece") * F.lit(capacity).cast("long")).alias("start"),
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return packing.pack(items, "length", capacity)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-duplicate vectors with equal labels."""
+    return embeddings.link_vectors(_table(spark, folder, "embeddings"))
