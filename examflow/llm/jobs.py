@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import byte_bpe, chat, embeddings, packing, quality, sharding, toxicity, warc, word_bpe
+from examflow.llm import byte_bpe, chat, embeddings, near_duplicates, packing, quality, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
 from examflow.sinks.layers import new_token
 from examflow.sinks.workspace import shared_folder
@@ -133,3 +133,8 @@ def packed_documents(spark: SparkSession, folder: str, capacity: int = 4096, end
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-duplicate vectors with equal labels."""
     return embeddings.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to, and the one document that it keeps."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
