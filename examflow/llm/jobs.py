@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import byte_bpe, chat, embeddings, near_duplicates, packing, quality, sharding, toxicity, warc, word_bpe
+from examflow.llm import byte_bpe, chat, embeddings, near_duplicates, packing, quality, repeats, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
 from examflow.sinks.layers import new_token
 from examflow.sinks.workspace import shared_folder
@@ -138,3 +138,16 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to, and the one document that it keeps."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every 400-byte string found twice is removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs)
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
