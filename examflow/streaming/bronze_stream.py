@@ -3,12 +3,12 @@
 Landing files are read by Spark's file stream source, oldest first.  Each
 micro-batch is written with ``foreachBatch`` into its own folder named by the
 batch id, replaced if the batch is replayed after a failure, together with a
-small ledger row per archive (the batch that loaded it and the id range it
-got).  Together with the query checkpoint this makes a restart lose and repeat
-nothing:
+small ledger of its archives and the id range they got.  Together with the query
+checkpoint this makes a restart lose and repeat nothing:
 
-* an archive already in the ledger of an earlier batch adds nothing again, so
-  a second delivery of an archive is ignored;
+* a line (archive and line number) that an earlier batch wrote is not written
+  again, so a second delivery of an archive adds nothing, while an archive that
+  lands in several files is loaded whole;
 * ids continue after the largest id of the earlier batches, so they stay unique.
 """
 
@@ -37,12 +37,24 @@ LEDGER_SCHEMA = T.StructType(
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:  # no batch written yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch written yet
+
+
+# What later batches read of the rows written so far; the batch id is the folder's name.
+WRITTEN_SCHEMA = T.StructType(
+    [
+        T.StructField("source_archive", T.StringType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 class BronzeStreamWriter:
-    """foreachBatch handler that appends each batch's new archives to Bronze exactly once."""
+    """foreachBatch handler that appends each batch's new lines to Bronze exactly once."""
 
     def __init__(self, target: str):
         self.target = target.rstrip("/")
@@ -58,10 +70,13 @@ class BronzeStreamWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = _read_or_empty(spark, self.ledger_path, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
-        loaded = ledger.select("source_archive").distinct()
         # The ledger has one row per archive, so this one-row aggregate is cheap.
         last_id = ledger.agg(F.max("last_id")).first()[0] or 0
-        lines = required_lines(batch).dropDuplicates(list(LINEAGE)).join(loaded, "source_archive", "left_anti")
+        # Only archives that are in the ledger can have lines in earlier batches.
+        again = batch.select("source_archive").distinct().join(ledger, "source_archive", "left_semi")
+        earlier = _read_or_empty(spark, self.rows_path, WRITTEN_SCHEMA).where(F.col("batch_id") < batch_id)
+        written_lines = earlier.join(again, "source_archive", "left_semi").select(*LINEAGE)
+        lines = required_lines(batch).dropDuplicates(list(LINEAGE)).join(written_lines, list(LINEAGE), "left_anti")
         numbered = number_lines(lines, start=last_id + 1).select(
             "id",
             *LINEAGE,

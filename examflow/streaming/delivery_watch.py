@@ -52,7 +52,7 @@ class DeliveryWriter:
         self.name = name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.publish(finish_summary(batch).coalesce(1), self.name)
+        self.store.publish(finish_summary(batch).repartition(1), self.name)
 
 
 def run_delivery_watch(

@@ -88,7 +88,7 @@ class StateReportWriter:
         self.name = name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.publish(report_from_partials(batch).coalesce(1), self.name)
+        self.store.publish(report_from_partials(batch).repartition(1), self.name)
 
 
 def run_state_report_stream(
