@@ -1,6 +1,10 @@
 """Run one job from the command line and print its result.
 
-    python -m examflow <job> <folder of input tables> [--show N] [--master URL]
+    python -m examflow <job> <folder of input tables> [--target F] [--show N] [--master URL]
+
+A refresh keeps its tables in the folder `--target`, replacing those of the last
+run; ``python -m examflow show <table> --target F`` prints one of them.  A job
+that fails ends with a non-zero exit code.
 
 <job> is any job function of the ``examflow.plans`` modules taking
 (spark, folder), e.g. ``refresh_lenient`` or ``gold_by_state_lenient``;
@@ -13,9 +17,10 @@ import argparse
 import inspect
 import sys
 
-from examflow.plans import bronze, gold, pipelines, profiling, quality, silver
+from examflow.plans import bronze, gold, insights, pipelines, profiling, quality, silver
+from examflow.sinks.layers import LayerStore
 
-_MODULES = (bronze, silver, gold, quality, pipelines, profiling)
+_MODULES = (bronze, silver, gold, insights, quality, pipelines, profiling)
 
 
 def jobs() -> dict:
@@ -33,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m examflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
+    parser.add_argument("--target", default=None, help="folder that keeps a refresh's tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -44,7 +50,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     ship_package(spark)
-    result = jobs()[args.job](spark, args.tables)
+    store = LayerStore(spark, args.target) if args.target else None
+    if args.job == "show":
+        if store is None:
+            parser.error("show needs --target")
+        result = store.read(args.tables)
+    elif store is not None:
+        result = jobs()[args.job](spark, args.tables, store=store)
+    else:
+        result = jobs()[args.job](spark, args.tables)
     result.show(args.show, truncate=False)
     return 0
 

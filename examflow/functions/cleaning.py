@@ -277,14 +277,14 @@ def strict_value(column: spec.Column, c=None) -> SparkColumn:
     return strict_text_value(column, c)
 
 
-def fail_on(column: spec.Column, failure, raw, value) -> SparkColumn:
-    """`value`, or a job failure naming the column and the raw value when `failure` holds."""
+def failure_message(column: spec.Column, failure, raw) -> SparkColumn:
+    """What to report when `failure` holds, naming the column and the raw value; NULL otherwise."""
     message = F.concat(
         F.lit(f"strict typing failed: column {column.name} cannot hold value '"),
         F.coalesce(_col(raw), F.lit("")),
         F.lit("'"),
     )
-    return F.when(_col(failure), F.raise_error(message)).otherwise(_col(value)).cast(column.dtype)
+    return F.when(_col(failure), message)
 
 
 # -------------------------------------------------------------- rendering ---

@@ -150,8 +150,8 @@ def lenient_rows(
     return lenient_typed(bronze, id_col, keep).select(F.inline(kept))
 
 
-def lenient_rejects(bronze: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per (bronze_id, column) whose value makes the lenient load set the row aside."""
+def _reject_entries() -> SparkColumn:
+    """The values of a lenient_typed row (with raw text) that make the load set it aside."""
     entries = F.array(
         *[
             F.struct(
@@ -162,9 +162,18 @@ def lenient_rejects(bronze: DataFrame, id_col: str = "id") -> DataFrame:
             for c in REASON_COLUMNS
         ]
     )
-    return lenient_typed(bronze, id_col, raw=True).select(
-        "bronze_id", F.inline(F.filter(entries, lambda e: e["reason"].isNotNull()))
-    )
+    return F.filter(entries, lambda e: e["reason"].isNotNull())
+
+
+def lenient_rejects(bronze: DataFrame, id_col: str = "id") -> DataFrame:
+    """One row per (bronze_id, column) whose value makes the lenient load set the row aside."""
+    return lenient_typed(bronze, id_col, raw=True).select("bronze_id", F.inline(_reject_entries()))
+
+
+def lenient_rows_with_rejects(bronze: DataFrame, id_col: str = "id", keep: Sequence[str] = ()) -> DataFrame:
+    """Every Bronze row typed, with the array `rejects` of its unstorable values; rows to keep have none."""
+    typed = lenient_typed(bronze, id_col, keep, raw=True)
+    return typed.select("bronze_id", *keep, *spec.COLUMN_NAMES, _reject_entries().alias("rejects"))
 
 
 def _strict_parsed(bronze: DataFrame, id_col: str, keep: Sequence[str], raw: bool) -> DataFrame:
@@ -196,29 +205,42 @@ def _strict_parse_columns() -> list[SparkColumn]:
     ]
 
 
-def _strict_value_columns(checked: bool) -> list[SparkColumn]:
-    out = []
-    for c in spec.COLUMNS:
-        if c not in STRICT_NUMBER_COLUMNS:
-            out.append(F.col(c.name))
-            continue
-        value = C.strict_parsed_value(c, _d(c.name))
-        if checked:
-            failure = C.strict_parsed_failure(c, _t(c.name), _d(c.name))
-            value = C.fail_on(c, failure, _t(c.name), value)
-        out.append(value.alias(c.name))
-    return out
-
-
-def strict_rows(bronze: DataFrame, id_col: str = "id", checked: bool = True, keep: Sequence[str] = ()) -> DataFrame:
-    """Every Bronze row typed by the strict rules: bronze_id, `keep` and the 40 columns.
-
-    With `checked`, evaluating a value that does not cast fails the job with a
-    message naming the column; otherwise such a value is NULL.
+def _strict_value_columns() -> list[SparkColumn]:
+    return [
+        (C.strict_parsed_value(c, _d(c.name)) if c in STRICT_NUMBER_COLUMNS else F.col(c.name)).alias(c.name)
+        for c in spec.COLUMNS
+    ]
+
+
+def _first_strict_failure() -> SparkColumn:
+    """The message for a row's first value that does not cast, or NULL."""
+    return F.coalesce(
+        *[C.failure_message(c, C.strict_parsed_failure(c, _t(c.name), _d(c.name)), _t(c.name)) for c in STRICT_NUMBER_COLUMNS]
+    )
+
+
+def strict_rows(
+    bronze: DataFrame,
+    id_col: str = "id",
+    checked: bool = True,
+    keep: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every Bronze row typed by the strict rules: bronze_id, `keep` and the 40 columns (or just `columns`).
+
+    With `checked`, a value that does not cast fails the job with a message
+    naming its column, whether or not the caller reads that column: rows come
+    out of a generator that needs the check of all columns, which Catalyst
+    can't prune.  Otherwise such a value is NULL.
     """
     parsed = _strict_parsed(bronze, id_col, keep, raw=False)
-    out = _once(f"strict_values_{checked}", lambda: _strict_value_columns(checked))
-    return parsed.select("bronze_id", *keep, *out)
+    wanted = ["bronze_id", *keep, *(spec.COLUMN_NAMES if columns is None else columns)]
+    values = _once("strict_values", _strict_value_columns)
+    if not checked:
+        return parsed.select("bronze_id", *keep, *values).select(*wanted)
+    typed = parsed.select("bronze_id", *keep, *values, _once("strict_failure", _first_strict_failure).alias("_failure"))
+    row = F.when(F.col("_failure").isNull(), F.array(F.struct(*wanted))).otherwise(F.raise_error(F.col("_failure")))
+    return typed.select(F.inline(row))
 
 
 def strict_blockers(bronze: DataFrame, id_col: str = "id") -> DataFrame:

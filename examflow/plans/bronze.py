@@ -8,6 +8,7 @@ name, stores the missing-value tokens as NULL, numbers rows 1..N in load order
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from datetime import datetime
 
@@ -56,17 +57,25 @@ def bronze_rows(raw: DataFrame, run_at: datetime | None = None, lineage: bool =
 
 def write_bronze(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Replace the stored Bronze table with the delivered lines; the old one stays until this commits."""
+    read = raw.count()
     rows, obs = observed_count(bronze_rows(raw, run_at or run_time()), "bronze_rows")
     store.publish(rows, BRONZE_TABLE)
-    loaded = int(obs.get["rows"])
-    return LoadReport(BRONZE_TABLE, loaded, loaded, 0)
+    return LoadReport(BRONZE_TABLE, read, int(obs.get["rows"]), 0)
 
 
 def append_lines(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
-    """Append newly delivered lines to the stored Bronze, ids continuing after the current maximum."""
+    """Append newly delivered archives to the stored Bronze, ids continuing after the current maximum.
+
+    The same set of archives is appended once: a run repeated after a failure,
+    or by mistake, adds nothing that is there.
+    """
+    archives = sorted(r.source_archive for r in raw.select("source_archive").distinct().collect())
+    delivery = hashlib.sha256("\n".join(archives).encode()).hexdigest()
+    if store.appended(BRONZE_TABLE, delivery):
+        return LoadReport(BRONZE_TABLE, 0, 0, 0)
     last_id = store.max_value(BRONZE_TABLE, "id") or 0
     rows, obs = observed_count(bronze_rows(raw, run_at or run_time(), start=last_id + 1), "bronze_append")
-    store.append(rows, BRONZE_TABLE)
+    store.append(rows, BRONZE_TABLE, delivery)
     loaded = int(obs.get["rows"])
     return LoadReport(BRONZE_TABLE, loaded, loaded, 0)
 
@@ -117,13 +126,13 @@ def missing_tokens(raw: DataFrame) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Build the Bronze layer from the delivered lines and return the stored table."""
     store = run_store(spark, "bronze_ingest")
-    log.info("bronze load: %s", write_bronze(store, read_table(spark, tables, RAW_LINES, balance=False)))
+    log.info("bronze load: %s", write_bronze(store, read_table(spark, tables, RAW_LINES)))
     return store.read(BRONZE_TABLE)
 
 
 def dense_row_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Row ids 1..N of the delivered lines in load order (archive, then line)."""
-    lines = read_table(spark, tables, RAW_LINES, balance=False).select(*LINEAGE)
+    lines = read_table(spark, tables, RAW_LINES).select(*LINEAGE)
     return number_lines(lines, id_col="row_id").select("source_archive", "line_number", "row_id")
 
 
@@ -135,7 +144,7 @@ def bronze_load_by_archive(spark: SparkSession, tables: str) -> DataFrame:
     and an ordered pass over that one-row-per-archive table, without numbering
     the lines themselves.
     """
-    lines = read_table(spark, tables, RAW_LINES, balance=False)
+    lines = read_table(spark, tables, RAW_LINES)
     per_archive = lines.groupBy("source_archive").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.orderBy("source_archive").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("rows").over(before), F.lit(0))
@@ -146,7 +155,7 @@ def bronze_load_by_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 def raw_header_check(spark: SparkSession, tables: str) -> DataFrame:
     """Which of the 40 required headers the delivered lines carry, and where; fails if one is absent."""
-    raw = read_table(spark, tables, RAW_LINES, balance=False)
+    raw = read_table(spark, tables, RAW_LINES)
     report = spark.createDataFrame(header_report(raw), HEADER_CHECK_SCHEMA)
     store = run_store(spark, "raw_header_check")
     store.publish(report, "header_check")
@@ -158,4 +167,4 @@ def raw_header_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def missing_token_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of the raw values that Bronze stores as NULL, per column and token."""
-    return missing_tokens(read_table(spark, tables, RAW_LINES, balance=False))
+    return missing_tokens(read_table(spark, tables, RAW_LINES))

@@ -270,7 +270,7 @@ def _lenient(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _strict(spark: SparkSession, tables: str) -> DataFrame:
-    return strict_rows(read_table(spark, tables, STORED_BRONZE))
+    return strict_rows(read_table(spark, tables, STORED_BRONZE), columns=REPORT_COLUMNS)
 
 
 def gold_by_state_lenient(spark: SparkSession, tables: str) -> DataFrame:
@@ -352,13 +352,13 @@ def attendance_by_state_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def composite_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every lenient Silver row's overall score: the five scores, missing as 0, over five."""
-    silver = silver_lenient_rows(read_table(spark, tables, STORED_BRONZE))
+    silver = silver_lenient_rows(read_table(spark, tables, STORED_BRONZE), columns=spec.SCORE_COLUMNS)
     return silver.select("id", measures.composite_score().alias("composite_score"))
 
 
 def essay_band_assignment(spark: SparkSession, tables: str) -> DataFrame:
     """Every lenient Silver row's essay band and the band's order number."""
-    silver = silver_lenient_rows(read_table(spark, tables, STORED_BRONZE))
+    silver = silver_lenient_rows(read_table(spark, tables, STORED_BRONZE), columns=spec.SCORE_COLUMNS)
     band = measures.essay_band()
     return silver.select("id", band.alias("faixa_nota"), measures.band_ordinal(band).alias("ordem"))
 

@@ -18,15 +18,20 @@ def archive_member_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Per delivered archive, the member holding the candidate data; fails naming an archive without one."""
     listings = read_table(spark, tables, ARCHIVE_LISTINGS)
     chosen = chosen_members(listings)
-    missing = [r.archive_uri for r in chosen.where(F.col("member_path").isNull()).select("archive_uri").limit(20).collect()]
+    missing = [r.archive_uri for r in chosen.where(F.col("member_path").isNull()).select("archive_uri").orderBy("archive_uri").collect()]
     if missing:
         raise NoDataMemberError(missing)
     return chosen
 
 
 def staging_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Register the stored Bronze as a staging view (no rows copied) and query it."""
-    read_table(spark, tables, STORED_BRONZE).createOrReplaceTempView(STAGING_VIEW)
+    """Register the stored Bronze as a staging view (no rows copied) and query it.
+
+    The view names the table's folder, not the files in it now, so rows that are
+    added to Bronze later show through.
+    """
+    path = f"{tables.rstrip('/')}/{STORED_BRONZE}.parquet".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_VIEW} AS SELECT * FROM parquet.`{path}`")
     return spark.table(STAGING_VIEW)
 
 

@@ -9,7 +9,9 @@ the previous Silver stays readable.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import PySparkException
@@ -26,6 +28,7 @@ from examflow.operators.typing import (
     lenient_kept_ids,
     lenient_rejects,
     lenient_rows,
+    lenient_rows_with_rejects,
     policy_disagreements,
     strict_blockers,
     strict_rows,
@@ -46,19 +49,14 @@ log = logging.getLogger(__name__)
 
 SILVER_TABLE = "silver"
 REJECTS_TABLE = "silver_rejects"
+TYPED_TABLE = "silver_typed"
+LOADS_TABLE = "silver_loads"
 
 
-def silver_lenient_rows(
-    bronze: DataFrame, run_at: datetime | None = None, kept_ids: DataFrame | None = None
-) -> DataFrame:
-    """Lenient Silver: kept rows typed, numbered 1..N by Bronze id.
-
-    `kept_ids` (bronze_id of the kept rows) saves evaluating the reject checks
-    a second time when the caller already knows them.
-    """
-    keys = kept_ids if kept_ids is not None else lenient_kept_ids(bronze)
-    numbered = dense_row_id(lenient_rows(bronze), [], "bronze_id", id_col="id", keys=keys)
-    return numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at).alias("transformed_at"))
+def silver_lenient_rows(bronze: DataFrame, run_at: datetime | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Lenient Silver: kept rows typed (all columns or just `columns`), numbered 1..N by Bronze id."""
+    numbered = dense_row_id(lenient_rows(bronze, columns=columns), [], "bronze_id", id_col="id", keys=lenient_kept_ids(bronze))
+    return numbered.select("id", *(spec.COLUMN_NAMES if columns is None else columns), "bronze_id", run_time_column(run_at).alias("transformed_at"))
 
 
 def strict_silver(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -72,19 +70,55 @@ def strict_silver(bronze: DataFrame, run_at: datetime | None = None) -> DataFram
     )
 
 
+def type_lenient(store: LayerStore, bronze: DataFrame) -> tuple[DataFrame, int]:
+    """Every Bronze row typed once and stored: bronze_id, the 40 columns and the row's `rejects`; and their number.
+
+    Typing costs far more than reading its result back, so whatever needs typed
+    rows, ids or rejects reads this table.
+    """
+    counted, obs = observed_count(bronze, "bronze_rows_read")
+    typed = lenient_rows_with_rejects(counted)
+    store.publish(typed, TYPED_TABLE)
+    return store.read(TYPED_TABLE), int(obs.get["rows"])
+
+
 def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
-    """Publish lenient Silver and its rejects; report rows read, loaded and rejected."""
-    run_at = run_at or run_time()
-    # Bronze rows are counted while the rejects pass reads them.
-    counted, read_obs = observed_count(bronze, "bronze_rows_read")
-    store.publish(lenient_rejects(counted), REJECTS_TABLE)
-    # Kept ids are all ids but the (few) rejected ones: no second pass of the reject checks.
-    rejected = store.read(REJECTS_TABLE).select("bronze_id").distinct()
-    kept_ids = bronze.select(F.col("id").alias("bronze_id")).join(rejected, "bronze_id", "left_anti")
-    rows, obs = observed_count(silver_lenient_rows(bronze, run_at, kept_ids), "silver_rows")
-    store.publish(rows, SILVER_TABLE)
+    """Replace lenient Silver and its rejects together; report rows read, loaded and rejected."""
+    typed, read = type_lenient(store, bronze)
+    kept = typed.where(F.size("rejects") == 0)
+    numbered = dense_row_id(kept, [], "bronze_id", id_col="id")
+    silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
+    rows, obs = observed_count(silver, "silver_rows")
+    store.publish(rows, SILVER_TABLE, side=(REJECTS_TABLE, typed.select("bronze_id", F.inline("rejects"))))
     loaded = int(obs.get["rows"])
-    read = int(read_obs.get["rows"])
+    return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
+
+
+def append_new_loads(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
+    """Type the Bronze loads (rows of one ingested_at) that `silver_loads` doesn't list and append them to Silver.
+
+    Ids go on after the largest one, in order of Bronze id.  Rejects and the log
+    of loads grow with Silver.  All appends of a run carry a key made of its
+    loads, so a run that stopped part way can be repeated.
+    """
+    logged = store.read(LOADS_TABLE)
+    fresh = bronze.join(logged, "ingested_at", "left_anti")
+    loads = fresh.select("ingested_at").distinct()
+    times = sorted(str(r.ingested_at) for r in loads.collect())
+    if not times:
+        return LoadReport(SILVER_TABLE, 0, 0, 0)
+    key = hashlib.sha256("\n".join(times).encode()).hexdigest()
+    typed, read = type_lenient(store, fresh)
+    rejects = typed.select("bronze_id", F.inline("rejects"))
+    kept = typed.where(F.size("rejects") == 0)
+    if not store.appended(SILVER_TABLE, key):
+        last_id = store.max_value(SILVER_TABLE, "id") or 0
+        numbered = dense_row_id(kept, [], "bronze_id", id_col="id", start=last_id + 1)
+        silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
+        store.append(silver, SILVER_TABLE, key)
+    store.append(rejects, REJECTS_TABLE, key)
+    store.append(loads, LOADS_TABLE, key)
+    loaded = kept.count()
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
 
@@ -176,7 +210,7 @@ def silver_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_rejects_from_delivery(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient rejects over a Bronze built fresh from the delivered lines."""
-    return lenient_rejects(bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
+    return lenient_rejects(bronze_rows(read_table(spark, tables, RAW_LINES)))
 
 
 def silver_reference_chunk_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -198,7 +232,7 @@ def silver_policy_disagreements(spark: SparkSession, tables: str) -> DataFrame:
 
 def strict_cast_blockers(spark: SparkSession, tables: str) -> DataFrame:
     """Every delivered value that would make strict typing fail, found before running it."""
-    return strict_blockers(bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
+    return strict_blockers(bronze_rows(read_table(spark, tables, RAW_LINES)))
 
 
 def silver_failed_refresh_keeps_previous(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,21 +240,28 @@ def silver_failed_refresh_keeps_previous(spark: SparkSession, tables: str) -> Da
     store = run_store(spark, "silver_failed_refresh")
     write_silver_strict(store, _bronze(spark, tables))
     try:
-        write_silver_strict(store, bronze_rows(read_table(spark, tables, RAW_LINES, balance=False)))
+        write_silver_strict(store, bronze_rows(read_table(spark, tables, RAW_LINES)))
     except StrictTypingError as failure:
         log.warning("strict Silver refresh refused, previous Silver kept: %s", failure)
     return store.read(SILVER_TABLE)
 
 
 def silver_ordered_page(spark: SparkSession, tables: str, offset: int = 100, limit: int = 1000) -> DataFrame:
-    """One page of lenient Silver in id order: skip `offset` rows, take the next `limit`."""
-    silver = silver_lenient_rows(_bronze(spark, tables))
-    return silver.orderBy("id").offset(offset).limit(limit)
+    """One page of lenient Silver in id order: skip `offset` rows, take the next `limit`.
+
+    Ids are 1..N, so the page is a range of ids.  Only Bronze ids are numbered
+    for it; the page's rows alone are typed.
+    """
+    bronze = _bronze(spark, tables)
+    ids = dense_row_id(lenient_kept_ids(bronze), [], "bronze_id", id_col="id").where(F.col("id").between(offset + 1, offset + limit))
+    page = bronze.join(ids.select(F.col("bronze_id").alias("id")), "id", "left_semi")
+    typed = lenient_rows(page).join(ids, "bronze_id")
+    return typed.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(None).alias("transformed_at")).orderBy("id")
 
 
 def silver_paged_export(spark: SparkSession, tables: str, page_rows: int = spec.LOADER_CHUNK_ROWS) -> DataFrame:
     """Every lenient Silver row once, with the page of `page_rows` rows it belongs to in id order."""
-    silver = silver_lenient_rows(_bronze(spark, tables))
+    silver = silver_lenient_rows(_bronze(spark, tables), columns=())
     return silver.select("id", "bronze_id", F.floor((F.col("id") - 1) / F.lit(page_rows)).cast(T.LongType()).alias("page_no"))
 
 

@@ -6,7 +6,12 @@ version folder, ``<root>/<table>/version-<token>``; the Hadoop output committer
 writes ``_SUCCESS`` only when the whole job committed, and readers always open
 the newest version that has it.  A failed or interrupted refresh leaves no
 committed version behind, so readers keep seeing the previous complete table,
-and a rerun simply writes another version.  Older versions are left in place.
+and a rerun simply writes another version.  Older versions are left in place
+for the owner of the folder to remove.
+
+Two tables can be replaced together: the side table's version is named after the
+main table's and counts only once that one is committed.  Appended rows lie in
+folders of their own beside the version they belong to, one for each key.
 
 Paths go through Hadoop's FileSystem API, so the root may be any URI the
 cluster can write (``hdfs://``, ``s3a://``, ``file://``).
@@ -21,9 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.operators.balance import balanced
 
 _VERSION_PREFIX = "version-"
+_APPEND_PREFIX = "append-"
 _COMMIT_MARKER = "_SUCCESS"
 
 
@@ -61,8 +66,8 @@ class LayerStore:
 
     # -- versions ----------------------------------------------------------------
 
-    def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
+    def _committed(self, name: str, prefix: str) -> list[str]:
+        """Complete folders of a table whose name starts with `prefix`, oldest first."""
         folder = self._path(self.table_dir(name))
         fs = self._fs(folder)
         if not fs.exists(folder):
@@ -70,11 +75,17 @@ class LayerStore:
         found = []
         for status in fs.listStatus(folder):
             child = status.getPath()
-            if status.isDirectory() and child.getName().startswith(_VERSION_PREFIX):
-                if fs.exists(self._path(child.toString() + "/" + _COMMIT_MARKER)):
-                    found.append(child.toString())
+            own, _, main = child.getName().partition("@")
+            if not (status.isDirectory() and own.startswith(prefix) and self._exists(f"{child.toString()}/{_COMMIT_MARKER}")):
+                continue
+            if not main or self._exists(f"{self.table_dir(main)}/{own}/{_COMMIT_MARKER}"):
+                found.append(child.toString())
         return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
 
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of a table, oldest first."""
+        return self._committed(name, _VERSION_PREFIX)
+
     def current(self, name: str) -> str | None:
         found = self.versions(name)
         return found[-1] if found else None
@@ -82,12 +93,24 @@ class LayerStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version of a table."""
+    def _parts(self, name: str) -> list[str]:
+        """The folders that make up a table: its newest version and one append for each key."""
         path = self.current(name)
         if path is None:
             raise TableNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return balanced(self.spark.read.parquet(path))
+        return [path, *self._appends(name, path).values()]
+
+    def _appends(self, name: str, version: str) -> dict[str, str]:
+        """Committed appends to a version by key; of two with one key, the first counts."""
+        prefix = version.rsplit("/", 1)[-1].partition("@")[0].replace(_VERSION_PREFIX, _APPEND_PREFIX, 1)
+        found: dict[str, str] = {}
+        for path in self._committed(name, f"{prefix}+"):
+            found.setdefault(path.rsplit("+", 1)[-1], path)
+        return found
+
+    def read(self, name: str) -> DataFrame:
+        """The newest committed version of a table, with the rows appended to it."""
+        return self.spark.read.parquet(*self._parts(name))
 
     def publish(
         self,
@@ -95,9 +118,16 @@ class LayerStore:
         name: str,
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
+        side: tuple[str, DataFrame] | None = None,
     ) -> str:
-        """Write `df` as the new version of a table; readers switch to it only once it is complete."""
-        path = f"{self.table_dir(name)}/{_VERSION_PREFIX}{new_token()}"
+        """Write `df` as the new version of a table; readers switch to it only once it is complete.
+
+        `side` names a second table and its rows, replaced at the same moment.
+        """
+        version = f"{_VERSION_PREFIX}{new_token()}"
+        path = f"{self.table_dir(name)}/{version}"
+        if side is not None:
+            side[1].write.parquet(f"{self.table_dir(side[0])}/{version}@{name}")
         if sort_within:
             # Range partitioning on (partition columns, sort columns) cuts a hot
             # partition value into several tasks by sort key instead of one.
@@ -115,9 +145,7 @@ class LayerStore:
         from each file's statistics, so this reads no column data however large
         the table is.  Both settings apply to this one query only.
         """
-        path = self.current(name)
-        if path is None:
-            raise TableNotFoundError(f"table {name!r} has no committed version")
+        paths = self._parts(name)
         settings = {
             "spark.sql.parquet.aggregatePushdown": "true",
             "spark.sql.sources.useV1SourceList": ",".join(
@@ -128,7 +156,7 @@ class LayerStore:
         for k, v in settings.items():
             self.spark.conf.set(k, v)
         try:
-            return self.spark.read.parquet(path).agg(F.max(column)).first()[0]
+            return self.spark.read.parquet(*paths).agg(F.max(column)).first()[0]
         finally:
             for k, v in previous.items():
                 if v is None:
@@ -141,14 +169,24 @@ class LayerStore:
         registered = []
         for name in names:
             if self.exists(name):
-                self.spark.read.parquet(self.current(name)).createOrReplaceTempView(name)
+                self.read(name).createOrReplaceTempView(name)
                 registered.append(name)
         return registered
 
-    def append(self, df: DataFrame, name: str) -> str:
-        """Add rows to the current version of a table without rewriting the rows already there."""
+    def appended(self, name: str, key: str) -> bool:
+        """Whether an append with that key is part of the current version."""
+        path = self.current(name)
+        return path is not None and key in self._appends(name, path)
+
+    def append(self, df: DataFrame, name: str, key: str) -> None:
+        """Add rows to the current version of a table without rewriting the rows already there.
+
+        `key` (letters and digits) names what is added: rows whose key is there
+        already are not added again, so a failed run can be repeated.
+        """
         path = self.current(name)
         if path is None:
             raise TableNotFoundError(f"table {name!r} has no committed version to append to")
-        df.write.mode("append").parquet(path)
-        return path
+        if not self.appended(name, key):
+            version = path.rsplit("/", 1)[-1].partition("@")[0].replace(_VERSION_PREFIX, _APPEND_PREFIX, 1)
+            df.write.parquet(f"{self.table_dir(name)}/{version}+{new_token()}+{key}")
