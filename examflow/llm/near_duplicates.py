@@ -138,7 +138,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     distinct = sketches.join(firsts.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    leader = [F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(k)), "doc_id"))["doc_id"] for k in range(LEADERS)]
+    # One random order of the texts for each leader, the same in all buckets: a text that shares
+    # many buckets with the same others then meets few leaders, not new ones in each.
+    leader = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(LEADERS)]
     leaders = banded.groupBy("band").agg(F.count("*").alias("size"), F.array_distinct(F.array(*leader)).alias("leaders")).filter("size > 1")
     led = banded.join(leaders, "band").select("doc_id", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
     pairs = led.select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
