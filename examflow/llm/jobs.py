@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from examflow.llm import byte_bpe, chat, embeddings, near_duplicates, packing, quality, repeats, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
-from examflow.sinks.layers import new_token
-from examflow.sinks.workspace import shared_folder
+from examflow.llm.storage import shared_path
+from examflow.session import ship_package
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -87,7 +88,7 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> Dat
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages to deduplicated WARC archives and report what the archives hold."""
-    path = f"{shared_folder(spark)}/archives-{new_token()}"
+    path = shared_path(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), path)
     read = warc.read_archives(spark, path)
 

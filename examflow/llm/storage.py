@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from examflow.sinks.layers import new_token
 from examflow.sinks.workspace import shared_folder
 
 
-def shared_path(df_or_spark, name: str) -> str:
+def shared_path(spark: SparkSession, name: str) -> str:
     """A path for a new table in the session's shared folder."""
-    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
     return f"{shared_folder(spark)}/{name}-{new_token()}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once and read back, so later steps never compute it again, even after an executor is lost."""
-    path = shared_path(df, name)
+    path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
