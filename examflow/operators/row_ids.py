@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKET_ROWS = 1 << 18
+# Buckets whose sizes are summed up in one task; the next step sees one row for all of them.
+SPAN_BUCKETS = 1 << 12
 
 
 def _bucket(seq: str, bucket_rows: int):
@@ -36,9 +38,9 @@ def dense_row_id(
 ) -> DataFrame:
     """Number rows start, start+1, ... in ascending order of (*order, seq), without gaps.
 
-    (*order, seq) must identify a row, hold no NULL, and `seq` must be integral.  The bucket
-    table has one row per (group, bucket): about one per group plus one per
-    `bucket_rows` rows, so the single ordered pass over it stays small.
+    (*order, seq) must identify a row, hold no NULL, and `seq` must be integral.  The single
+    ordered pass sees one row per group and `SPAN_BUCKETS` buckets, so it stays small even
+    where sequence values lie far apart.
 
     `keys`, when given, is a cheaper frame with the same (*order, seq) rows as
     `df`, used only to count the buckets.
@@ -47,8 +49,15 @@ def dense_row_id(
     bucketed = df.withColumn("_bucket", _bucket(seq, bucket_rows))
     keys = [*order, "_bucket"]
     sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast(T.LongType()).alias("_offset"))
+    # Sparse sequence values make many small buckets: they are summed up span by span, then the spans.
+    sizes = sizes.withColumn("_span", F.floor(F.col("_bucket") / F.lit(SPAN_BUCKETS)))
+    span = [*order, "_span"]
+    spans = sizes.groupBy(*span).agg(F.sum("_rows").alias("_rows"))
+    earlier = Window.orderBy(*span).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*span).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spans.select(*span, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within_span = sizes.select(*span, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    offsets = within_span.join(starts, span).select(*keys, (F.col("_start") + F.col("_before")).cast(T.LongType()).alias("_offset"))
     # The join and the window share the (group, bucket) partitioning: one shuffle of the rows.
     within = Window.partitionBy(*keys).orderBy(F.col(seq).asc())
     numbered = bucketed.join(offsets, keys, "inner").withColumn(

@@ -124,3 +124,12 @@ def test_a_lost_middle_chunk_shifts_the_later_ids(spark):
     assert len(kept) == 15000
     assert kept[1] == 1 and kept[10000] == 10000 and 10001 not in kept and 20000 not in kept
     assert kept[20001] == 10001 and kept[25000] == 15000
+
+
+def test_dense_ids_of_sparse_sequence_values(spark):
+    from examflow.operators.row_ids import dense_row_id
+
+    values = [k * 7_000_003 for k in range(500)] + [2**61, 5]
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    got = {r.seq: r.id for r in dense_row_id(df, [], "seq", bucket_rows=10).collect()}
+    assert got == {v: i for i, v in enumerate(sorted(values), start=1)}
