@@ -74,7 +74,7 @@ def type_lenient(store: LayerStore, bronze: DataFrame) -> tuple[DataFrame, int]:
     """Every Bronze row typed once and stored: bronze_id, the 40 columns and the row's `rejects`; and their number.
 
     Typing costs far more than reading its result back, so whatever needs typed
-    rows, ids or rejects reads this table.
+    rows, ids or rejects reads this table.  The load discards it at its end.
     """
     counted, obs = observed_count(bronze, "bronze_rows_read")
     typed = lenient_rows_with_rejects(counted)
@@ -90,6 +90,7 @@ def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime
     silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
     rows, obs = observed_count(silver, "silver_rows")
     store.publish(rows, SILVER_TABLE, side=(REJECTS_TABLE, typed.select("bronze_id", F.inline("rejects"))))
+    store.discard(TYPED_TABLE)
     loaded = int(obs.get["rows"])
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
@@ -119,6 +120,7 @@ def append_new_loads(store: LayerStore, bronze: DataFrame, run_at: datetime | No
     store.append(rejects, REJECTS_TABLE, key)
     store.append(loads, LOADS_TABLE, key)
     loaded = kept.count()
+    store.discard(TYPED_TABLE)
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
 

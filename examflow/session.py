@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
 
 # HotSpot does not JIT-compile methods above 8,000 bytes of bytecode; a whole-stage
 # method between that and Spark's default limit (65,535) would run interpreted.
@@ -26,6 +28,7 @@ def tune_codegen(spark: SparkSession) -> None:
     """Apply the code-generation limits above to a session that still has Spark's defaults."""
     for conf, (default, tuned) in _SPARK_DEFAULTS.items():
         if spark.conf.get(conf, default) == default:
+            log.info("setting %s from %s to %s for this session", conf, default, tuned)
             spark.conf.set(conf, tuned)
 
 

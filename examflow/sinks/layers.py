@@ -47,6 +47,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     # -- file system helpers -------------------------------------------------
 
@@ -135,9 +136,20 @@ class LayerStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.setdefault(name, []).append(path)
         writer.parquet(path)
         return path
 
+    def discard(self, name: str) -> None:
+        """Delete the versions of a table that this object wrote, once nothing reads them any more.
+
+        For tables that only serve a run's later steps; versions that others
+        wrote are never touched.
+        """
+        for path in self._written.pop(name, []):
+            folder = self._path(path)
+            self._fs(folder).delete(folder, True)
+
     def max_value(self, name: str, column: str):
         """Largest value of a column in the current version, read from the Parquet footers.
 

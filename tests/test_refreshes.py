@@ -96,9 +96,9 @@ def test_silver_and_rejects_change_together(spark, small, store):
 
     # The next load writes its rejects and then stops while it writes Silver.
     stop = F.when(F.col("id") > 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("id"))
-    typed = store.read(silver.TYPED_TABLE)
+    assert not store.exists(silver.TYPED_TABLE)
     with pytest.raises((Py4JJavaError, PySparkException), match="stopped"):
-        store.publish(store.read(silver.SILVER_TABLE).withColumn("id", stop), silver.SILVER_TABLE, side=(silver.REJECTS_TABLE, typed.select("bronze_id")))
+        store.publish(store.read(silver.SILVER_TABLE).withColumn("id", stop), silver.SILVER_TABLE, side=(silver.REJECTS_TABLE, rows.select("id")))
     assert _rows(store.read(silver.REJECTS_TABLE)) == rejects
     assert _rows(store.read(silver.SILVER_TABLE)) == kept
 
@@ -142,7 +142,8 @@ def test_archives_to_reports_replaces_the_last_run(spark, tiny, store):
     first = _rows(pipelines.archives_to_reports(spark, tiny, store))
     again = _rows(pipelines.archives_to_reports(spark, tiny, store))
     assert first == again
-    lines = store.read(pipelines.LINES_TABLE)
+    archives = read_table(spark, tiny, "delivered_archives").withColumnRenamed("archive_id", "source_archive")
+    lines = archive_lines(archives, spec.HEADER_NAMES)
     assert store.read("bronze").count() == lines.count()
     typed = silver.silver_lenient_rows(bronze.bronze_rows(lines, datetime(2024, 1, 1)))
     assert _rows(store.read(gold.BY_STATE), "atualizado_em") == _rows(gold.by_state(typed), "atualizado_em")
