@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from examflow.llm.columns import free_name
 from examflow.llm.hashing import PartHashes, mix
 from examflow.llm.storage import stored
 
@@ -182,10 +183,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
     texts = docs.select("doc_id", digest.alias("digest"), "text")
     found = _repeated_strings(texts, length).groupBy("doc_id", "digest").agg(F.collect_list(F.struct("first", "last")).alias("strings"))
-    names = [f"`{c}`" for c in docs.columns if c.lower() not in _CUT.names]
+    names, cut = [f"`{c}`" for c in docs.columns if c.lower() not in _CUT.names], free_name(docs, "cut")
     same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.digest"))
     joined = docs.alias("d").join(found.alias("f"), same, "left")
-    return joined.select("d.*", _without(length)("d.text", "f.strings").alias("cut")).select(*names, "cut.*")
+    return joined.select("d.*", _without(length)("d.text", "f.strings").alias(cut)).select(*names, f"{cut}.*")
 
 
 def as_text(kept: Column) -> Column:

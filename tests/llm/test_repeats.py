@@ -66,6 +66,12 @@ def test_repeated_rows_and_no_rows(spark):
     assert repeats.remove_repeats(df.filter("false"), 10).count() == 0
 
 
+def test_columns_with_clashing_names(spark):
+    df = spark.createDataFrame([(1, "a" * 30, "x", "y", 5)], "doc_id long, text string, cut string, digest string, n_spans int")
+    (row,) = repeats.remove_repeats(df, 10).collect()
+    assert (row.cut, row.digest, bytes(row.kept), row.n_removed, row.n_spans) == ("x", "y", b"", 30, 1)
+
+
 def test_half_characters_are_left_out(spark):
     df = spark.createDataFrame([(bytearray("aé".encode()[:2]),), (None,)], "kept binary")
     assert [r[0] for r in df.select(repeats.as_text(df.kept)).collect()] == ["a", None]
