@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Chunks whose ids a worker remembers (about 100 MB), and the longest one it does.
-_REMEMBERED = 1 << 19
+# Texts whose ids are Python objects at a time.
+_TEXTS = 500
+# Chunks whose ids a worker remembers (about 60 MB), and the longest one it does.
+_REMEMBERED = 1 << 18
 _LONGEST = 64
 # Latin letters, then punctuation: the model alone gives the ids of each part.
 _PLAIN = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)").fullmatch
@@ -76,7 +78,12 @@ def token_pieces(text: Column, capacity: int, end_id: int, tokenizer: str | None
     def cut(texts: pa.Array) -> pa.Array:
         own = words(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         end = np.array([end_id], "<u4").tobytes()
-        encoded = (own.encode(t.as_py() or "") + end for t in texts)
-        return pa.array([[ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)] for ids in encoded], pa.list_(pa.binary()))
+
+        def pieces(part: pa.Array) -> pa.Array:
+            encoded = (own.encode(t.as_py() or "") + end for t in part)
+            return pa.array([[ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)] for ids in encoded], pa.list_(pa.binary()))
+
+        # A few texts at a time, so that Python holds few ids besides Arrow's copy.
+        return pa.concat_arrays([pieces(texts.slice(i, _TEXTS)) for i in range(0, max(len(texts), 1), _TEXTS)])
 
     return cut(text)
