@@ -119,8 +119,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenise every document and pack its pieces into sequences of at most `capacity` ids."""
-    pieces = F.posexplode(word_bpe.token_pieces(F.col("text"), capacity, end_id)).alias("piece", "ids")
-    cut = _table(spark, folder, "documents").select("doc_id", pieces)
+    docs = _table(spark, folder, "documents")
+    cut = docs.select("doc_id", F.posexplode(word_bpe.token_pieces(F.col("text"), capacity, end_id)).alias("piece", "ids"))
     items = cut.select(
         "doc_id",
         "piece",
