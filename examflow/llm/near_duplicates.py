@@ -6,12 +6,16 @@ coordinate of the signature the earliest dart counts.  Two signatures agree in a
 coordinate with a probability equal to the weighted Jaccard similarity.
 
 Signatures are cut into bands.  In each bucket of texts with an equal band, all
-are compared with a few leaders drawn at random, never with each other, so the
-work stays in proportion to the number of texts however large a bucket is.
+are first compared with a few leaders drawn at random, which joins most classes
+in time proportional to the number of texts.  Buckets that still hold texts of
+different classes are then compared whole, in blocks: edited copies of one text
+can be close to it and not to each other, and it is seldom a leader.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +34,10 @@ BANDS, BAND_ROWS = 25, 5
 LEADERS = 3
 # Signature estimates further than this from the threshold (four standard errors) decide alone.
 DOUBT = 0.1
+# Texts, and bytes of what is compared of them, that one task compares with each other at a time.
+BLOCK, BLOCK_BYTES = 1024, 16 << 20
+# Shingles that are counted at a time.
+_COLUMNS = 4096
 
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -121,6 +129,95 @@ def _exact(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array([weighted_jaccard(weight_units(a.as_py() or ""), weight_units(b.as_py() or "")) for a, b in zip(one, other, strict=True)], pa.float64())
 
 
+@F.arrow_udf(T.BinaryType())
+def _units(texts: pa.Array) -> pa.Array:
+    return pa.array([weight_units(t.as_py() or "").tobytes() for t in texts], pa.binary())
+
+
+def _signatures_agree(values: list[bytes], some: np.ndarray, least: float) -> np.ndarray:
+    """Whether signatures agree in a share of at least `least`, `some` of them against all."""
+    signatures = np.frombuffer(b"".join(values), np.uint16).reshape(len(values), COORDINATES).T.copy()
+    equal = np.zeros((len(some), len(values)), np.uint16)
+    for coordinate in signatures:
+        equal += coordinate[some][:, None] == coordinate
+    return equal / COORDINATES >= least
+
+
+def _texts_similar(values: list[bytes], some: np.ndarray, least: float) -> np.ndarray:
+    """Whether the weighted Jaccard similarity is at least `least`, `some` texts against all, from their weight units."""
+    sizes = np.array([len(v) // 8 for v in values])
+    owner = np.repeat(np.arange(len(values)), sizes)
+    _, column, count = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True, return_counts=True)
+    # What only one text has is in no pair.
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(some), len(values)))
+    for start in range(0, column[-1] + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        has = np.zeros((len(values), _COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has[some] @ has.T
+    return common / np.maximum(sizes[some][:, None] + sizes - common, 1) >= least
+
+
+def _spanning_links(members: DataFrame, close: Callable[[list[bytes], np.ndarray, float], np.ndarray], least: float) -> DataFrame:
+    """Links (a, b) that join what `close` joins within each group of `members` (group, doc_id, class_id, value).
+
+    Every two members of a group that differ in class are compared.  A task takes
+    two blocks of a group and returns fewer links than they have members: as many
+    as connect the same texts.
+    """
+
+    def span(rows: list[tuple]) -> list[tuple]:
+        _, classes, sizes = np.unique([r[1] for r in rows], return_inverse=True, return_counts=True)
+        # Members of the largest class need no comparison with each other.
+        some = np.flatnonzero(classes != sizes.argmax())
+        if not len(some):
+            return []
+        linked = np.zeros((len(rows), len(rows)), bool)
+        linked[some] = close([r[2] for r in rows], some, least) & (classes[some][:, None] != classes)
+        linked[:, some] |= linked[some].T
+        links, waiting = [], np.ones(len(rows), bool)
+        for first in range(len(rows)):
+            reached = [first] if waiting[first] else []
+            waiting[first] = False
+            while reached:
+                one = reached.pop()
+                new = np.flatnonzero(linked[one] & waiting)
+                waiting[new] = False
+                reached.extend(new)
+                links += [(rows[one][0], rows[other][0]) for other in new]
+        return links
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, key, kind = [], None, None
+
+        def found() -> pa.RecordBatch:
+            links = span(held)
+            return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], kind) for i in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            kind = batch.column(3).type
+            for *own, doc_id, class_id, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != key:
+                    if held:
+                        yield found()
+                    held, key = [], own
+                held.append((doc_id, class_id, value))
+        if held:
+            yield found()
+
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.octet_length("value")) / BLOCK_BYTES), F.lit(1)).cast("int")
+    placed = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    key = ["group", "one", "two"]
+    pairs = paired.select("group", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "doc_id", "class_id", "value")
+    id_type = members.schema["doc_id"].dataType
+    return pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, T.StructType().add("a", id_type).add("b", id_type))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id and kept for every document (doc_id, text).
 
@@ -154,7 +251,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     compared = stored(signed.select("a", "b", _agreement("signature_a", "signature_b").alias("agreement")).filter(F.col("agreement") >= similarity - DOUBT), "pairs")
     sure = F.col("agreement") >= similarity + DOUBT
     read = beside(compared.filter(~sure).select("a", "b"), texts, "text")
-    links = compared.filter(sure).select("a", "b").union(read.filter(_exact("text_a", "text_b") >= similarity).select("a", "b"))
+    links = stored(compared.filter(sure).select("a", "b").union(read.filter(_exact("text_a", "text_b") >= similarity).select("a", "b")), "leader-links")
+
+    def with_class(table: DataFrame, classes: DataFrame) -> DataFrame:
+        named = classes.select(F.col("node").alias("doc_id"), "component")
+        return table.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
+
+    # Two texts of a bucket have been compared; of more, those that are no leaders have not.
+    classes = stored(connected_components(links), "leader-classes")
+    members = with_class(banded, classes)
+    open_buckets = members.groupBy("band").agg(F.count("*").alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("size > 2 and low <> high")
+    unsettled = members.join(open_buckets.select("band"), "band").join(distinct.select("doc_id", "signature"), "doc_id")
+    likely = _spanning_links(unsettled.select(F.col("band").alias("group"), "doc_id", "class_id", F.col("signature").alias("value")), _signatures_agree, similarity - DOUBT)
+    # Signatures only gather the texts that may link; whether they do is read from the texts.
+    groups = connected_components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    units = stored(with_class(groups, classes).join(texts, "doc_id").select("group", "doc_id", "class_id", _units("text").alias("value")), "unsettled")
+    links = links.union(_spanning_links(units, _texts_similar, similarity))
 
     classes = connected_components(links)
     joined = firsts.join(classes.withColumnRenamed("node", "first"), "first", "left")

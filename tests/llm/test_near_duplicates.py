@@ -66,6 +66,29 @@ def test_classes_equal_all_pairs(spark):
     assert all(r.kept == (want[i] == i) for i, r in got.items())
 
 
+def test_copies_that_are_close_to_their_original_only(spark, monkeypatch):
+    # Several blocks in a group.
+    monkeypatch.setattr(nd, "BLOCK", 400, raising=False)
+    rng = random.Random(5)
+    words = [str(rng.randint(0, 10**6)) for _ in range(300)]
+    original = " ".join(words)
+
+    def edited(edits):
+        changed = list(words)
+        for i in rng.sample(range(300), edits):
+            changed[i] = str(rng.randint(0, 10**6))
+        return " ".join(changed)
+
+    copies = [t for t in (edited(6) for _ in range(1000)) if similarity(t, original) >= 0.8]
+    others = [edited(24) for _ in range(10)]
+    assert len(copies) > 900
+    assert np.mean([similarity(a, b) >= 0.8 for a, b in zip(copies, copies[1:])]) < 0.5
+    assert not any(similarity(a, b) >= 0.8 for a in others for b in [original, *copies])
+    texts = copies[:500] + [original] + copies[500:] + others
+    got = nd.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: 0 if i <= len(copies) else i for i in range(len(texts))}
+
+
 def test_repeated_rows_long_texts_and_no_rows(spark):
     long = " ".join(str(i) for i in range(200_000))
     df = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (6, long), (7, long + " end")], "doc_id long, text string")
