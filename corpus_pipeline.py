@@ -31,10 +31,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates; of rows with the same doc_id, one."""
+    """One document of each class of near-duplicates, whether or not its doc_id is null or repeated."""
     ship_package(spark)
-    kept = near_duplicates.near_duplicate_classes(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Stored, so that a row has the same key in every read.
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = classes.filter("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

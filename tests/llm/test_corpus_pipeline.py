@@ -33,6 +33,12 @@ def test_stages_on_the_stored_documents(spark, small):
     assert len(used) <= sum(used.values()) / 4096 * 1.02 + 1
 
 
+def test_near_duplicates_keep_rows_whose_ids_are_null_or_repeated(spark):
+    rows = [(None, "one"), (None, "two"), (1, "three"), (1, "four"), (1, "four"), (2, "one")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in kept) == ["four", "one", "three", "two"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "s", 0)]])
 def test_whole_run_on_odd_documents(spark, tmp_path, rows):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
