@@ -2,9 +2,10 @@
 
 Each pass sorts the vectors of a label by a concatenation of random hyperplane
 hashes, so close vectors tend to be neighbours, and compares each vector with
-the next `window` ones.  Verified pairs of all passes are united to components.
-Links are then counted between all vectors of a component, in blocks, so a group
-larger than the window loses none.
+the next `window` ones.  Equal vectors take one place.  The passes only gather
+groups, by twice the angle that a link allows: vectors that link to a common one
+are then in one group even if that one lies in none of their windows.  Links are
+found and counted between all vectors of a group, in blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from examflow.llm.storage import stored
 PASSES = 8
 WINDOW = 64
 HASH_BITS = 64
-# Vectors of one component that are compared with each other at a time.
+# Vectors of one group that are compared with each other at a time.
 BLOCK = 1024
 
 
@@ -98,32 +99,41 @@ def _window_links(similarity: float, window: int):
 
 
 def _count_links(similarity: float):
-    """Over rows sorted by block pair, the links of each vector within its pair of blocks."""
+    """Over rows sorted by block pair, the links of each vector within its pair of blocks and one vector that it is joined to."""
 
     def count(rows: list[tuple], one: int, other: int) -> pa.RecordBatch:
         ids = np.array([r[0] for r in rows], np.int64)
-        block = np.array([r[1] for r in rows])
-        close = np.zeros(len(rows), np.int64)
-        for size in {len(r[2]) for r in rows}:
-            own = np.array([i for i, r in enumerate(rows) if len(r[2]) == size])
-            matrix = np.array([rows[i][2] for i in own])
+        block, copies = np.array([r[1] for r in rows]), np.array([r[2] for r in rows], np.int64)
+        close, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for size in {len(r[3]) for r in rows}:
+            own = np.array([i for i, r in enumerate(rows) if len(r[3]) == size])
+            matrix = np.array([rows[i][3] for i in own])
             linked = matrix @ matrix.T >= similarity
             np.fill_diagonal(linked, False)
             if one != other:
                 linked &= block[own][:, None] != block[own][None, :]
-            close[own] = linked.sum(axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close)], ["vec_id", "n_links"])
+            close[own] = [copies[own[row]].sum() for row in linked]
+            waiting = np.ones(len(own), bool)
+            for first in range(len(own)):
+                reached = [first] if waiting[first] else []
+                waiting[first] = False
+                while reached:
+                    new = np.flatnonzero(linked[reached.pop()] & waiting)
+                    waiting[new] = False
+                    root[own[new]] = own[first]
+                    reached.extend(new)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close), pa.array(ids[root])], ["vec_id", "n_links", "joined"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, key = [], None
         for batch in batches:
-            component, one, other, block, ids = (batch.column(i).to_pylist() for i in range(5))
-            for i, unit in enumerate(_units(batch.column(5))):
-                if (component[i], one[i], other[i]) != key:
+            group, one, other, block, ids, copies = (batch.column(i).to_pylist() for i in range(6))
+            for i, unit in enumerate(_units(batch.column(6))):
+                if (group[i], one[i], other[i]) != key:
                     if held:
                         yield count(held, key[1], key[2])
-                    held, key = [], (component[i], one[i], other[i])
-                held.append((ids[i], block[i], unit))
+                    held, key = [], (group[i], one[i], other[i])
+                held.append((ids[i], block[i], copies[i], unit))
         if held:
             yield count(held, key[1], key[2])
 
@@ -144,28 +154,38 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.98, passes: int = PAS
     distinct = vectors.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.label", "row.embedding")
     usable = F.arrow_udf(_usable, "boolean")
     all_vectors = stored(distinct.withColumn("usable", F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable("embedding")), "vectors")
-    usable_vectors = all_vectors.filter("usable").select("vec_id", "label", "embedding")
+    # One vector stands for all equal ones.
+    equal = all_vectors.filter("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    firsts = stored(equal, "distinct-vectors")
+    usable_vectors = firsts.select(F.col("first").alias("vec_id"), "label", "embedding")
 
+    # The cosine of twice the angle.
+    loose = 2 * max(similarity, 0) ** 2 - 1
     found = None
     for number in range(passes):
         keyed = usable_vectors.withColumn("key", _sort_key(number)("embedding"))
         # Windows end where a task's range ends; each pass cuts the ranges elsewhere.
         placed = keyed.repartitionByRange("label", "key", "vec_id").sortWithinPartitions("label", "key", "vec_id")
-        links = placed.select("vec_id", "label", "embedding").mapInArrow(_window_links(similarity, window), "a long, b long")
+        links = placed.select("vec_id", "label", "embedding").mapInArrow(_window_links(loose, window), "a long, b long")
         found = links if found is None else found.union(links)
-    members = stored(connected_components(found), "vector-components")
+    members = stored(connected_components(found).withColumnRenamed("component", "group"), "vector-groups")
 
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.select("component", F.col("node").alias("vec_id"), "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pairs = paired.join(usable_vectors.select("vec_id", "embedding"), "vec_id").select(
-        "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "vec_id", "embedding"
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    paired = placed.select("group", F.col("node").alias("first"), "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pairs = paired.join(firsts, "first").select(
+        "group", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "first", "copies", "embedding"
     )
-    key = ["component", "one", "two"]
-    counted = pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(_count_links(similarity), "vec_id long, n_links long")
-    counts = counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    key = ["group", "one", "two"]
+    counted = stored(pairs.repartition(*key).sortWithinPartitions(*key).mapInArrow(_count_links(similarity), "vec_id long, n_links long, joined long"), "vector-links")
+    counts = counted.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("others"))
+    components = connected_components(counted.select(F.col("vec_id").alias("a"), F.col("joined").alias("b"))).withColumnRenamed("node", "first")
 
-    result = all_vectors.select("vec_id").join(counts, "vec_id", "left").join(members.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    linked = firsts.join(counts, "first", "left").join(components, "first", "left").select(
+        "label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component")
+    )
+    own = all_vectors.filter("usable").join(linked, ["label", "embedding"]).select("vec_id", "n_links", "component")
+    result = all_vectors.select("vec_id").join(own, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return result.select(
         "vec_id",

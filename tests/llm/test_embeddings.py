@@ -63,6 +63,19 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(r.kept == (roots[i] == i) for i, r in got.items())
 
 
+def test_vectors_that_link_to_a_common_one_only(spark):
+    rng = np.random.default_rng(9)
+    centre = np.eye(64)[0]
+    aside = rng.standard_normal((1500, 64)) * (centre == 0)
+    around = 0.984 * centre + math.sqrt(1 - 0.984**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    vectors = [*around, *[centre] * 100]
+    got, pairs, roots = _compare(spark, [(i, v.tolist(), 0, "") for i, v in enumerate(vectors)])
+    links = np.bincount(np.array(pairs).ravel(), minlength=len(vectors))
+    assert set(roots.values()) == {0}
+    assert {i: r.component_id for i, r in got.items()} == roots
+    assert {i: r.n_links for i, r in got.items()} == dict(enumerate(links))
+
+
 @pytest.mark.parametrize("bad", [None, [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], []])
 def test_unusable_vectors_link_with_nothing(spark, bad):
     rows = [(1, bad, 0, ""), (2, bad, 0, ""), (3, [1.0, 0.0], 0, ""), (4, [2.0, 0.0], 0, ""), (5, [1.0, 0.0], None, ""), (6, [1.0, 0.0, 0.0], 0, ""), (7, [1e-30, 0.0], 0, "")]
