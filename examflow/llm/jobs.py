@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm import byte_bpe, chat, embeddings, near_duplicates, packing, quality, repeats, sharding, toxicity, warc, word_bpe
+from examflow.llm import byte_bpe, chat, concatenation, embeddings, filter_audit, near_duplicates, packing, quality, repeats, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
 from examflow.llm.storage import shared_path
 from examflow.session import ship_package
@@ -152,3 +152,44 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def concatenated_documents(spark: SparkSession, folder: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+    """Tokenise every document and cut the stream of all ids into sequences of `length`."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    # Whole texts: no document has as many ids as one piece takes.
+    ids = word_bpe.token_pieces(F.col("text"), 1 << 28, end_id)[0]
+    cut = concatenation.cut_into_sequences(docs.select("doc_id", ids.alias("ids")), F.col("ids"), length)
+    return cut.select("doc_id", "start", "length", F.crc32("piece_ids").alias("ids_crc32"), F.col("row_ids").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and which labelled documents go with it.
+
+    A: fewer than 50 words; B: under 65 distinct words in 100; C: over 5 capitals
+    A to Z in 100 characters; D: a character of tables or markup; E: the text of
+    an earlier document.
+    """
+    text = text_or_empty(F.col("text"))
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"))
+    worded = docs.withColumn("words", F.regexp_extract_all("text", F.lit(quality.WORD), F.lit(0)))
+    measured = worded.select(
+        "doc_id",
+        "part",
+        F.size("words").alias("n_words"),
+        F.size(F.array_distinct("words")).alias("n_distinct"),
+        F.regexp_count("text", F.lit("[A-Z]")).alias("n_capitals"),
+        F.length("text").alias("n_chars"),
+        F.col("text").rlike(r"[#$%&*|]").alias("marked"),
+        F.sha2("text", 256).alias("digest"),
+    )
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    fails = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"),
+        "D": F.col("marked"),
+        "E": F.col("repeated"),
+    }
+    labelled = filter_audit.repeats_earlier(measured, "doc_id", "digest").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(labelled, F.col("part"), fails, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
