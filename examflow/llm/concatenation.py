@@ -1,51 +1,39 @@
 """Concatenate and cut: token ids of all texts end to end, cut into sequences of one length.
 
-The first pass stores the ids and, for each row, how many ids stand before it in
-its task.  Prefix sums over the tasks' totals then give every row its place in
-the whole stream, and the second pass cuts rows where a sequence ends.  No ids
+The first pass stores the ids and, for each text, how many ids stand before it in
+its task.  Prefix sums over the tasks' totals then give every text its place in
+the whole stream, and the second pass cuts texts where a sequence ends.  No ids
 are shuffled, and only the last sequence can be shorter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from examflow.llm import word_bpe
 from examflow.llm.columns import column, free_name
 from examflow.llm.storage import stored
 
 ID_BYTES = 4
 
 
-@F.arrow_udf(T.LongType())
-def _ids_before(counts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The sum of all earlier counts of the task."""
-    total = 0
-    for part in counts:
-        sums = pc.cumulative_sum(part)
-        yield pc.add(pc.subtract(sums, part), total)
-        total += pc.sum(part).as_py() or 0
-
-
-def cut_into_sequences(rows: DataFrame, ids: Column, length: int) -> DataFrame:
-    """The pieces of every row of `rows`, with its columns, placed in sequences of `length` ids.
+def cut_into_sequences(docs: DataFrame, text: str, length: int, end_id: int, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of every document, with its columns but for `text`, placed in sequences of `length` ids.
 
-    `ids` are packed 32-bit integers.  Each piece has start (the row's ids before
-    it), length, piece_ids, row_ids (the row's ids in all), sequence_id and offset
-    there, gapless from 0; columns of `rows` with these names are replaced.  Rows
-    follow each other as they are read.  A row with null or no ids has no piece.
+    Each text is encoded by `word_bpe` and followed by `end_id`; a null text is
+    empty.  Documents follow each other as they are read.  Each piece has start
+    (the document's ids before it), length, piece_ids (packed 32-bit integers),
+    document_ids (their number in the document), sequence_id and offset there,
+    gapless from 0; columns of `docs` with these names are replaced.
     """
-    added = ("start", "length", "piece_ids", "row_ids", "sequence_id", "offset")
-    kept = [c for c in rows.columns if c.lower() not in added]
-    own, task, before = (free_name(rows, name) for name in ("ids", "task", "ids_before"))
-    encoded = rows.select(*[column(rows, c) for c in kept], F.coalesce(ids, F.lit(b"")).alias(own), F.spark_partition_id().alias(task))
-    count = (F.octet_length(own) / ID_BYTES).cast("long")
-    laid = stored(encoded.withColumn(before, _ids_before.asNondeterministic()(count)), "token-ids")
+    added = ("start", "length", "piece_ids", "document_ids", "sequence_id", "offset")
+    kept = [c for c in docs.columns if c.lower() not in (*added, text.lower())]
+    own, task = free_name(docs, "stream"), free_name(docs, "task")
+    stream = word_bpe.token_stream(column(docs, text), end_id, tokenizer)
+    laid = stored(docs.select(*[column(docs, c) for c in kept], stream.alias(own), F.spark_partition_id().alias(task)), "token-ids")
+    ids = F.col(own)["ids"]
+    count = (F.octet_length(ids) / ID_BYTES).cast("long")
 
     # One row for each task of the first pass, of which Spark's driver keeps a record anyway.
     totals = laid.groupBy(task).agg(F.sum(count).alias("total"))
@@ -53,7 +41,7 @@ def cut_into_sequences(rows: DataFrame, ids: Column, length: int) -> DataFrame:
     starts = totals.select(task, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("task_start"))
     placed = laid.join(F.broadcast(starts), task)
 
-    first = F.col("task_start") + F.col(before)
+    first = F.col("task_start") + F.col(own)["ids_before"]
     width = F.lit(length).cast("long")
 
     def piece(sequence: Column) -> Column:
@@ -62,12 +50,12 @@ def cut_into_sequences(rows: DataFrame, ids: Column, length: int) -> DataFrame:
         return F.struct(
             start.alias("start"),
             (end - start).alias("length"),
-            F.substring(own, (start * ID_BYTES + 1).cast("int"), ((end - start) * ID_BYTES).cast("int")).alias("piece_ids"),
-            count.alias("row_ids"),
+            F.substring(ids, (start * ID_BYTES + 1).cast("int"), ((end - start) * ID_BYTES).cast("int")).alias("piece_ids"),
+            count.alias("document_ids"),
             sequence.alias("sequence_id"),
             (first + start - sequence * width).alias("offset"),
         )
 
     sequences = F.sequence(F.floor(first / width), F.floor((first + count - 1) / width))
-    pieces = placed.filter(count > 0).select(*[F.col(f"`{c.replace('`', '``')}`") for c in kept], F.explode(F.transform(sequences, piece)).alias(own))
+    pieces = placed.select(*[column(placed, c) for c in kept], F.explode(F.transform(sequences, piece)).alias(own))
     return pieces.select(*[column(pieces, c) for c in kept], *[column(pieces, own)[name].alias(name) for name in added])

@@ -157,10 +157,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def concatenated_documents(spark: SparkSession, folder: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise every document and cut the stream of all ids into sequences of `length`."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    # Whole texts: no document has as many ids as one piece takes.
-    ids = word_bpe.token_pieces(F.col("text"), 1 << 28, end_id)[0]
-    cut = concatenation.cut_into_sequences(docs.select("doc_id", ids.alias("ids")), F.col("ids"), length)
-    return cut.select("doc_id", "start", "length", F.crc32("piece_ids").alias("ids_crc32"), F.col("row_ids").alias("doc_tokens"), "sequence_id", "offset")
+    cut = concatenation.cut_into_sequences(docs, "text", length, end_id)
+    return cut.select("doc_id", "start", "length", F.crc32("piece_ids").alias("ids_crc32"), F.col("document_ids").alias("doc_tokens"), "sequence_id", "offset")
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
