@@ -171,6 +171,8 @@ def _spanning_links(members: DataFrame, close: Callable[[list[bytes], np.ndarray
     """
 
     def span(rows: list[tuple]) -> list[tuple]:
+        # What is joined is linked to its smallest doc_id, so other groups with the same texts give the same links.
+        rows = sorted(rows, key=lambda row: row[0])
         _, classes, sizes = np.unique([r[1] for r in rows], return_inverse=True, return_counts=True)
         # Members of the largest class need no comparison with each other.
         some = np.flatnonzero(classes != sizes.argmax())
@@ -184,11 +186,10 @@ def _spanning_links(members: DataFrame, close: Callable[[list[bytes], np.ndarray
             reached = [first] if waiting[first] else []
             waiting[first] = False
             while reached:
-                one = reached.pop()
-                new = np.flatnonzero(linked[one] & waiting)
+                new = np.flatnonzero(linked[reached.pop()] & waiting)
                 waiting[new] = False
                 reached.extend(new)
-                links += [(rows[one][0], rows[other][0]) for other in new]
+                links += [(rows[first][0], rows[other][0]) for other in new]
         return links
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
