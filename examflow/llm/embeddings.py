@@ -73,7 +73,8 @@ def _window_links(similarity: float, window: int):
             units = units[-window:] + _units(batch.column(2))
             # Only vectors of the same label and length can be compared.
             groups = groups[-window:] + [(label, len(e)) for label, e in zip(batch.column(1).to_pylist(), batch.column(2), strict=True)]
-            group = np.unique([hash(g) for g in groups], return_inverse=True)[1]
+            numbers = {g: i for i, g in enumerate(groups)}
+            group = np.array([numbers[g] for g in groups], np.int64)
             root = np.arange(len(ids))
             pairs = []
             for size in {len(u) for u in units}:

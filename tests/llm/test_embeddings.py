@@ -63,6 +63,14 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(r.kept == (roots[i] == i) for i, r in got.items())
 
 
+def test_labels_are_never_mixed(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, ([1.0] * 8 + 0.01 * rng.standard_normal(8)).tolist(), int(label), "") for i, label in enumerate(rng.choice([-2, -1, 0, 2**31 - 1], 80))]
+    got, pairs, roots = _compare(spark, rows)
+    assert {i: r.component_id for i, r in got.items()} == roots
+    assert {i: r.n_links for i, r in got.items()} == {i: sum(i in p for p in pairs) for i in roots}
+
+
 def test_vectors_that_link_to_a_common_one_only(spark):
     rng = np.random.default_rng(9)
     centre = np.eye(64)[0]
