@@ -55,7 +55,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     Only headers are shuffled by digest; the smallest page_id of equal payloads
     of at least `min_bytes` keeps its payload.  A null html is an empty payload.
-    Page ids must be distinct and not null.
+    Every row gives one row: of a repeated page_id, each keeps its payload unless
+    a smaller one has it, as do rows without a page_id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     full = pages.select(
@@ -64,8 +65,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     headers = full.select("page_id", "payload_digest", "payload_length").filter(F.col("payload_length") >= min_bytes)
     equal = ["payload_digest", "payload_length"]
     originals = headers.groupBy(*equal).agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).filter("copies > 1")
-    revisits = headers.join(originals, equal).filter("page_id > refers_to").select("page_id", "refers_to")
-    return full.join(revisits, "page_id", "left")
+    revisits = headers.join(originals, equal).filter("page_id > refers_to").select("page_id", *equal, "refers_to").distinct()
+    return full.join(revisits, ["page_id", *equal], "left")
 
 
 def _header(name: str, value: Column) -> Column:
@@ -77,6 +78,11 @@ def _uri(page_id: Column) -> Column:
     return F.concat(F.lit(f"<{ID_PREFIX}"), page_id.cast("string"), F.lit(">"))
 
 
+def page_id(uri: Column) -> Column:
+    """The page_id in a record's id; null for a page without one."""
+    return F.substring(uri, len(ID_PREFIX) + 1, 20).try_cast("long")
+
+
 def records(resolved: DataFrame, date: Column) -> DataFrame:
     """The WARC records of resolved pages, without their ends, in a column `record`."""
     revisit = F.col("refers_to").isNotNull()
@@ -89,7 +95,7 @@ def records(resolved: DataFrame, date: Column) -> DataFrame:
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        _header("WARC-Record-ID", _uri(F.col("page_id"))),
+        _header("WARC-Record-ID", _uri(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
         _header("WARC-Date", stamp),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),

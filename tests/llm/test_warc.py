@@ -46,6 +46,17 @@ def test_pages_read_back(spark, tmp_path):
     assert got[2].target_uri is None
 
 
+def test_repeated_and_missing_page_ids(spark, tmp_path):
+    """One record for each row, whatever its page_id."""
+    path = str(tmp_path / "archives")
+    rows = [(5, "u", "same", "x"), (7, "u", "same", "x"), (7, "u", "same", "x"), (7, "u", "other", "x"), (None, "u", "same", "x"), (9, "u", "twice", "x"), (9, "u", "twice", "x")]
+    warc.write_archives(spark.createDataFrame(rows, SCHEMA), path)
+    read = warc.read_archives(spark, path).select(warc.page_id(F.col("record_id")).alias("page"), "record_type", warc.page_id(F.col("refers_to")).alias("refers"))
+    assert sorted((r.page or 0, r.record_type, r.refers) for r in read.collect()) == [
+        (0, "response", None), (5, "response", None), (7, "response", None), (7, "revisit", 5), (7, "revisit", 5), (9, "response", None), (9, "response", None)
+    ]
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     got = _round_trip(spark, str(tmp_path), [(1, "u", "ab", "x"), (2, "u", "ab", "x"), (3, "u", "abc", "x"), (4, "u", "abc", "x")], min_bytes=3)
     assert [got[k].record_type for k in (1, 2, 3, 4)] == ["response", "response", "response", "revisit"]
