@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from examflow.llm import byte_bpe, chat, concatenation, embeddings, filter_audit, near_duplicates, packing, quality, repeats, sharding, toxicity, warc, word_bpe
 from examflow.llm.columns import text_or_empty
-from examflow.llm.storage import shared_path
-from examflow.session import ship_package
+from examflow.llm.storage import prepare, shared_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -91,16 +90,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "archives")
     warc.write_archives(_table(spark, folder, "pages"), path)
     read = warc.read_archives(spark, path)
-
-    def page_id(uri: str) -> Column:
-        return F.substring(uri, len(warc.ID_PREFIX) + 1, 20).cast("long")
-
     return read.select(
-        page_id("record_id").alias("page_id"),
+        warc.page_id(F.col("record_id")).alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         F.coalesce(warc.base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"),
         "record_type",
-        page_id("refers_to").alias("refers_to"),
+        warc.page_id(F.col("refers_to")).alias("refers_to"),
     )
 
 
