@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.llm import near_duplicates, packing, quality, repeats, toxicity, word_bpe
-from examflow.llm.storage import stored
-from examflow.session import ship_package
+from examflow.llm.storage import prepare, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
@@ -20,7 +19,7 @@ END_OF_TEXT = 1
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the labelled ones among them, doesn't find toxic."""
-    ship_package(spark)
+    prepare(spark)
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(toxicity.score(F.col("text"), model) < 0.5)
 
@@ -32,7 +31,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, whether or not its doc_id is null or repeated."""
-    ship_package(spark)
+    prepare(spark)
     # Stored, so that a row has the same key in every read.
     keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
     classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
@@ -42,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that stand elsewhere too; a text may end up empty."""
-    ship_package(spark)
+    prepare(spark)
     cut = repeats.remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, repeats.as_text(F.col("kept"))).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
@@ -50,7 +49,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents (doc_id, piece, length, packed token ids) with their places in training sequences."""
-    ship_package(spark)
+    prepare(spark)
     pieces = word_bpe.token_pieces(F.col("text"), SEQUENCE_TOKENS, END_OF_TEXT)
     cut = docs.select("doc_id", F.posexplode(pieces).alias("piece", "token_ids"))
     return packing.pack(cut.withColumn("length", (F.octet_length("token_ids") / 4).cast("long")), "length", SEQUENCE_TOKENS)
