@@ -8,7 +8,6 @@ name, stores the missing-value tokens as NULL, numbers rows 1..N in load order
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from datetime import datetime
 
@@ -34,6 +33,7 @@ log = logging.getLogger(__name__)
 
 LINEAGE = ("source_archive", "line_number")
 BRONZE_TABLE = "bronze"
+ARCHIVES_TABLE = "bronze_archives"
 
 
 def required_lines(raw: DataFrame) -> DataFrame:
@@ -55,27 +55,72 @@ def bronze_rows(raw: DataFrame, run_at: datetime | None = None, lineage: bool =
     return numbered.select(*keep, run_time_column(run_at).alias("ingested_at"))
 
 
+ARCHIVES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_archive", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("first_id", T.LongType()),
+        T.StructField("last_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def archive_ranges(raw: DataFrame, start: int = 1, archives: DataFrame | None = None) -> DataFrame:
+    """Per archive its number of lines and the ids that they get from `start` on.
+
+    `archives` (source_archive) adds those without lines; their ids are NULL.
+    """
+    counts = raw.groupBy("source_archive").agg(F.count(F.lit(1)).alias("rows"))
+    if archives is not None:
+        counts = archives.select("source_archive").join(counts, "source_archive", "left").fillna(0, ["rows"])
+    # One row for each archive.
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("source_archive").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = F.when(F.col("rows") > 0, before + start)
+    return counts.select("source_archive", "rows", first.alias("first_id"), (first + F.col("rows") - 1).alias("last_id"))
+
+
+def _loaded(ranges: DataFrame, loaded_at: datetime) -> DataFrame:
+    listed = ranges.withColumn("loaded_at", F.lit(loaded_at))
+    return listed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVES_SCHEMA])
+
+
 def write_bronze(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
-    """Replace the stored Bronze table with the delivered lines; the old one stays until this commits."""
+    """Replace the stored Bronze table with the delivered lines; the old one stays until this commits.
+
+    The table of loaded archives changes with it.
+    """
+    run_at = run_at or run_time()
     read = raw.count()
-    rows, obs = observed_count(bronze_rows(raw, run_at or run_time()), "bronze_rows")
-    store.publish(rows, BRONZE_TABLE)
+    rows, obs = observed_count(bronze_rows(raw, run_at), "bronze_rows")
+    store.publish(rows, BRONZE_TABLE, side=(ARCHIVES_TABLE, _loaded(archive_ranges(raw), run_at)))
     return LoadReport(BRONZE_TABLE, read, int(obs.get["rows"]), 0)
 
 
-def append_lines(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
-    """Append newly delivered archives to the stored Bronze, ids continuing after the current maximum.
+def not_loaded(store: LayerStore, rows: DataFrame) -> DataFrame:
+    """Those of `rows` (source_archive, ...) whose archive Bronze doesn't hold yet."""
+    loaded = store.read(ARCHIVES_TABLE).select(F.col("source_archive").alias("loaded_archive"))
+    return rows.join(loaded, F.col("source_archive").cast("string") == F.col("loaded_archive"), "left_anti")
+
 
-    The same set of archives is appended once: a run repeated after a failure,
-    or by mistake, adds nothing that is there.
+def append_lines(
+    store: LayerStore, raw: DataFrame, run_at: datetime | None = None, archives: DataFrame | None = None, loaded_at: datetime | None = None
+) -> LoadReport:
+    """Append the lines of archives that Bronze doesn't hold yet, ids continuing after the current maximum.
+
+    `raw` may offer archives that were loaded before, in any company: they are
+    left out.  Lines and the list of loaded archives are added together.
+    `archives` (source_archive) also lists archives without lines, and
+    `loaded_at` is the time noted there, by default that of the rows.
     """
-    archives = sorted(r.source_archive for r in raw.select("source_archive").distinct().collect())
-    delivery = hashlib.sha256("\n".join(archives).encode()).hexdigest()
-    if store.appended(BRONZE_TABLE, delivery):
+    run_at = run_at or run_time()
+    fresh = not_loaded(store, raw)
+    listed = None if archives is None else not_loaded(store, archives)
+    if (fresh if listed is None else listed).isEmpty():
         return LoadReport(BRONZE_TABLE, 0, 0, 0)
-    last_id = store.max_value(BRONZE_TABLE, "id") or 0
-    rows, obs = observed_count(bronze_rows(raw, run_at or run_time(), start=last_id + 1), "bronze_append")
-    store.append(rows, BRONZE_TABLE, delivery)
+    start = (store.max_value(BRONZE_TABLE, "id") or 0) + 1
+    rows, obs = observed_count(bronze_rows(fresh, run_at, start=start), "bronze_append")
+    store.append(rows, BRONZE_TABLE, {ARCHIVES_TABLE: _loaded(archive_ranges(fresh, start, listed), loaded_at or run_at)})
     loaded = int(obs.get["rows"])
     return LoadReport(BRONZE_TABLE, loaded, loaded, 0)
 
@@ -144,13 +189,7 @@ def bronze_load_by_archive(spark: SparkSession, tables: str) -> DataFrame:
     and an ordered pass over that one-row-per-archive table, without numbering
     the lines themselves.
     """
-    lines = read_table(spark, tables, RAW_LINES)
-    per_archive = lines.groupBy("source_archive").agg(F.count(F.lit(1)).alias("rows"))
-    before = Window.orderBy("source_archive").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("rows").over(before), F.lit(0))
-    return per_archive.select(
-        "source_archive", "rows", (offset + 1).alias("first_id"), (offset + F.col("rows")).alias("last_id")
-    )
+    return archive_ranges(read_table(spark, tables, RAW_LINES))
 
 
 def raw_header_check(spark: SparkSession, tables: str) -> DataFrame:

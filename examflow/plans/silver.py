@@ -9,7 +9,6 @@ the previous Silver stays readable.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import datetime
@@ -98,29 +97,22 @@ def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime
 def append_new_loads(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Type the Bronze loads (rows of one ingested_at) that `silver_loads` doesn't list and append them to Silver.
 
-    Ids go on after the largest one, in order of Bronze id.  Rejects and the log
-    of loads grow with Silver.  All appends of a run carry a key made of its
-    loads, so a run that stopped part way can be repeated.
+    Ids go on after the largest one, in order of Bronze id.  Silver, its rejects
+    and the log of loads grow together, so a run that stopped part way has added
+    nothing, whatever else has arrived when it is repeated.
     """
-    logged = store.read(LOADS_TABLE)
-    fresh = bronze.join(logged, "ingested_at", "left_anti")
-    loads = fresh.select("ingested_at").distinct()
-    times = sorted(str(r.ingested_at) for r in loads.collect())
-    if not times:
+    fresh = bronze.join(store.read(LOADS_TABLE), "ingested_at", "left_anti")
+    if fresh.isEmpty():
         return LoadReport(SILVER_TABLE, 0, 0, 0)
-    key = hashlib.sha256("\n".join(times).encode()).hexdigest()
     typed, read = type_lenient(store, fresh)
+    last_id = store.max_value(SILVER_TABLE, "id") or 0
+    numbered = dense_row_id(typed.where(F.size("rejects") == 0), [], "bronze_id", id_col="id", start=last_id + 1)
+    silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
+    rows, obs = observed_count(silver, "silver_append")
     rejects = typed.select("bronze_id", F.inline("rejects"))
-    kept = typed.where(F.size("rejects") == 0)
-    if not store.appended(SILVER_TABLE, key):
-        last_id = store.max_value(SILVER_TABLE, "id") or 0
-        numbered = dense_row_id(kept, [], "bronze_id", id_col="id", start=last_id + 1)
-        silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
-        store.append(silver, SILVER_TABLE, key)
-    store.append(rejects, REJECTS_TABLE, key)
-    store.append(loads, LOADS_TABLE, key)
-    loaded = kept.count()
+    store.append(rows, SILVER_TABLE, {REJECTS_TABLE: rejects, LOADS_TABLE: fresh.select("ingested_at").distinct()})
     store.discard(TYPED_TABLE)
+    loaded = int(obs.get["rows"])
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
 

@@ -183,6 +183,9 @@ SILVER_LENIENT_SCHEMA = T.StructType(
     + [T.StructField("bronze_id", T.LongType(), True), T.StructField("transformed_at", T.TimestampType(), True)]
 )
 
+# One row for each value that keeps its row out of lenient Silver.
+REJECTS_SCHEMA = T.StructType([T.StructField("bronze_id", T.LongType(), True)] + _fields(("column_name", "raw_value", "reason"), lambda n: T.StringType()))
+
 SILVER_STRICT_SCHEMA = T.StructType(
     [T.StructField("bronze_id", T.LongType(), True)]
     + _fields(COLUMN_NAMES, lambda n: BY_NAME[n].dtype)
