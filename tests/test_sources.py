@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 
 from examflow.plans.bronze import bronze_rows
-from examflow.sources.archives import NoDataMemberError, chosen_members, csv_text_scan, pick_member, zip_csv_scan
+from examflow.sources.archives import NoDataMemberError, chosen_members, pick_member, zip_csv_scan
+from examflow.sources.text_files import text_file_scan
 
 
 def test_member_rule_on_names():
@@ -66,10 +67,10 @@ def test_zip_scan_edge_cases(spark, tmp_path):
 def test_text_scan_and_missing_column(spark, tmp_path):
     path = tmp_path / "one.csv"
     path.write_bytes(TEXT.encode("latin-1"))
-    rows = csv_text_scan(spark, [(str(path), "one.zip")], HEADER).collect()
+    rows = text_file_scan(spark, [(str(path), "one.zip")], HEADER).collect()
     assert len(rows) == 5 and {r.source_archive for r in rows} == {"one.zip"}
     with pytest.raises(Exception, match="header lacks"):
-        csv_text_scan(spark, [(str(path), "one.zip")], ["NU_ANO"]).collect()
+        text_file_scan(spark, [(str(path), "one.zip")], ["NU_ANO"]).collect()
 
 
 def test_archive_without_data_member_fails(spark, tmp_path):
