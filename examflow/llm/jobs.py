@@ -52,29 +52,29 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The word, symbol and repetition counts of each document and whether the quality rules keep it."""
     docs = _table(spark, folder, "documents")
-    ordered = quality.order_rules(docs)
+    base = [quality.FEW_WORDS, quality.REPETITIVE]
+    further = [rule for rule in quality.order_rules(docs) if rule not in base]
     text = text_or_empty(F.col("text"))
-    measured = docs.select("doc_id", *[measure(text).alias(name) for name, measure in quality.MEASURES.items()])
-    known = {name: F.col(name) for name in quality.MEASURES}
-    base_passed = quality.passes(F.lit(""), [quality.FEW_WORDS, quality.REPETITIVE], known)
+    # What is reported is measured for every text; the cascade measures the rest of those that come that far.
+    reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    measured = docs.select("doc_id", text.alias("text"), *[quality.MEASURES[name](text).alias(name) for name in reported])
+    known = {name: F.col(name) for name in reported}
     return measured.select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        (~base_passed).alias("base_failed"),
-        (base_passed & quality.passes(F.lit(""), ordered, known)).alias("kept"),
+        *reported,
+        (~quality.passes(F.col("text"), base, known)).alias("base_failed"),
+        quality.passes(F.col("text"), [*base, *further], known).alias("kept"),
     )
 
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
-    """Shuffle the documents into shards by key and report each one's place, now and with one more shard."""
+    """Write the documents to shards by key and report each one's place there, and its shard if there were one more."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     placed = sharding.shuffle_into_shards(docs, "doc_id", size, shards)
-    return placed.select(
+    path = shared_path(spark, "shards")
+    sharding.write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id",
         size.alias("size"),
         F.crc32(F.encode(text_or_empty(F.col("text")), "UTF-8")).alias("text_crc32"),
