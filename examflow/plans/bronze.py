@@ -23,7 +23,7 @@ from examflow.operators.projection import (
     missing_to_null,
     select_required,
 )
-from examflow.operators.row_ids import dense_row_id
+from examflow.operators.row_ids import dense_row_id_in_place
 from examflow.plans.common import LoadReport, observed_count, run_time, run_time_column
 from examflow.sinks.layers import LayerStore
 from examflow.sinks.workspace import run_store
@@ -45,7 +45,7 @@ def required_lines(raw: DataFrame) -> DataFrame:
 
 def number_lines(lines: DataFrame, start: int = 1, id_col: str = "id") -> DataFrame:
     """Dense ids in ascending order of source_archive, then line_number."""
-    return dense_row_id(lines, ["source_archive"], "line_number", id_col=id_col, start=start)
+    return dense_row_id_in_place(lines, ["source_archive"], "line_number", id_col=id_col, start=start)
 
 
 def bronze_rows(raw: DataFrame, run_at: datetime | None = None, lineage: bool = False, start: int = 1) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
 from examflow import spec
-from examflow.operators.row_ids import dense_row_id
+from examflow.operators.row_ids import dense_row_id, dense_row_id_in_place
 from examflow.plans.bronze import bronze_rows
 from examflow.operators.typing import (
     lenient_flagged,
@@ -85,7 +85,7 @@ def write_silver_lenient(store: LayerStore, bronze: DataFrame, run_at: datetime
     """Replace lenient Silver and its rejects together; report rows read, loaded and rejected."""
     typed, read = type_lenient(store, bronze)
     kept = typed.where(F.size("rejects") == 0)
-    numbered = dense_row_id(kept, [], "bronze_id", id_col="id")
+    numbered = dense_row_id_in_place(kept, [], "bronze_id", id_col="id")
     silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
     rows, obs = observed_count(silver, "silver_rows")
     store.publish(rows, SILVER_TABLE, side=(REJECTS_TABLE, typed.select("bronze_id", F.inline("rejects"))))
@@ -106,7 +106,7 @@ def append_new_loads(store: LayerStore, bronze: DataFrame, run_at: datetime | No
         return LoadReport(SILVER_TABLE, 0, 0, 0)
     typed, read = type_lenient(store, fresh)
     last_id = store.max_value(SILVER_TABLE, "id") or 0
-    numbered = dense_row_id(typed.where(F.size("rejects") == 0), [], "bronze_id", id_col="id", start=last_id + 1)
+    numbered = dense_row_id_in_place(typed.where(F.size("rejects") == 0), [], "bronze_id", id_col="id", start=last_id + 1)
     silver = numbered.select("id", *spec.COLUMN_NAMES, "bronze_id", run_time_column(run_at or run_time()).alias("transformed_at"))
     rows, obs = observed_count(silver, "silver_append")
     rejects = typed.select("bronze_id", F.inline("rejects"))
