@@ -18,6 +18,7 @@ from examflow.sources.tables import RAW_LINES, STORED_BRONZE, read_table
 
 SUBJECTS = ("cn", "ch", "lc", "mt", "redacao")
 BAND_POINTS = 50
+QUESTIONS = 45
 BACKGROUND = ("tp_escola", "q001", "q002", "q003", "q004", "q006")
 
 
@@ -58,8 +59,8 @@ def score_ranks(silver: DataFrame) -> DataFrame:
     return ranked.select("id", "sg_uf", "nota_geral", "posicao_nacional", "posicao_uf", "percentil")
 
 
-def answer_options(raw: DataFrame) -> DataFrame:
-    """Per mathematics booklet, question and answer: non-trainees who gave it, their share and mean score."""
+def _answer_sheets(raw: DataFrame) -> DataFrame:
+    """The mathematics booklet, answers and score of every delivered line of a non-trainee with answers."""
     columns = {c.header: c for c in spec.COLUMNS}
     read = {h: F.when(~F.col(h).isin(*spec.MISSING_TOKENS), F.col(h)) for h in ("CO_PROVA_MT", "TX_RESPOSTAS_MT", "IN_TREINEIRO", "NU_NOTA_MT")}
     lines = raw.select(*[value.alias(h) for h, value in read.items()]).select(
@@ -68,7 +69,12 @@ def answer_options(raw: DataFrame) -> DataFrame:
         cleaning.lenient_value(columns["IN_TREINEIRO"], "IN_TREINEIRO").alias("in_treineiro"),
         cleaning.lenient_value(columns["NU_NOTA_MT"], "NU_NOTA_MT").alias("nota"),
     )
-    kept = require_key(exclude_flagged(lines), "prova", "respostas")
+    return require_key(exclude_flagged(lines), "prova", "respostas")
+
+
+def answer_options(raw: DataFrame) -> DataFrame:
+    """Per mathematics booklet, question and answer: non-trainees who gave it, their share and mean score."""
+    kept = _answer_sheets(raw)
     answers = F.transform(F.sequence(F.lit(1), F.length("respostas")), lambda n: F.substring("respostas", n, F.lit(1)))
     each = kept.where(F.length("respostas") > 0).select("prova", "nota", F.posexplode(answers).alias("at", "resposta"))
     counted = each.groupBy("prova", (F.col("at") + 1).alias("questao"), "resposta").agg(
@@ -78,6 +84,34 @@ def answer_options(raw: DataFrame) -> DataFrame:
     return counted.select("prova", "questao", "resposta", "total_participantes", measures.safe_percent(F.col("total_participantes"), asked).alias("percentual"), "media_matematica")
 
 
+def booklet_agreement(raw: DataFrame) -> DataFrame:
+    """Per mathematics booklet, how many answers equal the one that its best tenth gives most often.
+
+    Blanks agree with nothing, and a question that the best leave blank has no
+    expected answer.  Best are all whose score reaches that of the last of the
+    best tenth of scored sheets.
+    """
+    sheets = _answer_sheets(raw)
+    # Some hundred thousand scores a booklet at most.
+    scores = sheets.where("nota IS NOT NULL").groupBy("prova", "nota").count()
+    own = Window.partitionBy("prova")
+    reached = F.sum("count").over(own.orderBy(F.desc("nota")).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = scores.select("prova", "nota", (10 * reached >= F.sum("count").over(own)).alias("tenth"))
+    limits = ranked.where("tenth").groupBy("prova").agg(F.max("nota").alias("limite"))
+    judged = sheets.join(limits, "prova", "left").select("prova", "respostas", F.coalesce(F.col("nota") >= F.col("limite"), F.lit(False)).alias("best"))
+
+    answers = F.transform(F.sequence(F.lit(1), F.lit(QUESTIONS)), lambda n: F.substring("respostas", n, F.lit(1)))
+    each = judged.select("prova", "best", F.posexplode(answers).alias("questao", "resposta")).where(~F.col("resposta").isin("", "."))
+    given = each.groupBy("prova", "questao", "resposta").agg(F.count("*").alias("rows"), F.count_if("best").alias("best_rows"))
+    first = F.min(F.struct(-F.col("best_rows"), F.col("resposta"), F.col("rows").alias("agree")))
+    expected = given.where("best_rows > 0").groupBy("prova", "questao").agg(first["agree"].alias("agree"))
+    agreed = expected.groupBy("prova").agg(F.sum("agree").alias("agree"))
+    totals = sheets.groupBy("prova").agg(F.count("*").alias("total_participantes"))
+    counted = totals.join(agreed, "prova", "left").withColumn("concordancias", F.coalesce("agree", F.lit(0)))
+    share = measures.safe_percent(F.col("concordancias"), QUESTIONS * F.col("total_participantes"))
+    return counted.select("prova", "total_participantes", "concordancias", share.alias("percentual_medio"))
+
+
 def _background_effects(kept: DataFrame) -> dict[tuple[str, str | None], float]:
     """Least-squares effect of every background answer on the score; the constant is shared out among them.
 
@@ -148,6 +182,11 @@ def answer_option_profile(spark: SparkSession, tables: str) -> DataFrame:
     return answer_options(read_table(spark, tables, RAW_LINES))
 
 
+def booklet_difficulty(spark: SparkSession, tables: str) -> DataFrame:
+    """How hard each mathematics booklet was, by how often candidates agree with its best tenth."""
+    return booklet_agreement(read_table(spark, tables, RAW_LINES))
+
+
 def state_performance_given_background(spark: SparkSession, tables: str) -> DataFrame:
     """Each state's mean score beside the mean expected from its candidates' background."""
     return performance_given_background(_lenient(spark, tables, "sg_uf_prova", *BACKGROUND))

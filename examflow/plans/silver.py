@@ -41,6 +41,7 @@ from examflow.plans.common import (
     strict_failure_from,
 )
 from examflow.sinks.layers import LayerStore
+from examflow.sinks.lookups import file_ranges, rows_between
 from examflow.sinks.workspace import run_store
 from examflow.sources.tables import RAW_LINES, STORED_BRONZE, read_table
 
@@ -50,6 +51,7 @@ SILVER_TABLE = "silver"
 REJECTS_TABLE = "silver_rejects"
 TYPED_TABLE = "silver_typed"
 LOADS_TABLE = "silver_loads"
+FILES_TABLE = "silver_files"
 
 
 def silver_lenient_rows(bronze: DataFrame, run_at: datetime | None = None, columns: Sequence[str] | None = None) -> DataFrame:
@@ -116,6 +118,17 @@ def append_new_loads(store: LayerStore, bronze: DataFrame, run_at: datetime | No
     return LoadReport(SILVER_TABLE, read, loaded, read - loaded)
 
 
+def index_silver_files(store: LayerStore) -> None:
+    """Note which ids each file of the stored Silver holds; to be repeated after each load."""
+    store.publish(file_ranges(store.read(SILVER_TABLE)), FILES_TABLE)
+
+
+def stored_page(store: LayerStore, offset: int, limit: int) -> DataFrame:
+    """Stored Silver in id order: skip `offset` rows, take the next `limit`, opening only the files that hold them."""
+    page = rows_between(store.read(SILVER_TABLE), store.read(FILES_TABLE), offset + 1, offset + limit)
+    return page.orderBy("id")
+
+
 def write_silver_strict(store: LayerStore, bronze: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Publish strict Silver, or raise StrictTypingError and leave the previous Silver in place."""
     rows, obs = observed_count(strict_silver(bronze, run_at or run_time()), "silver_rows")
