@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from examflow.plans import bronze, gold, insights, pipelines, profiling, quality, silver
+from examflow.plans import bronze, candidates, drift, gold, insights, pipelines, places, profiling, quality, silver
 from examflow.sinks.layers import LayerStore
 
-_MODULES = (bronze, silver, gold, insights, quality, pipelines, profiling)
+_MODULES = (bronze, silver, gold, insights, places, candidates, drift, quality, pipelines, profiling)
 
 
 def jobs() -> dict:
