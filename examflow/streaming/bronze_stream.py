@@ -23,7 +23,10 @@ from pyspark.sql import types as T
 
 from examflow import spec
 from examflow.plans.bronze import LINEAGE, number_lines, required_lines
+from examflow.sinks.layers import LayerStore
+from examflow.streaming.landed_files import BATCH_BYTES, landed_files
 
+LINES_TABLE = "lines"
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("source_archive", T.StringType()),
@@ -72,11 +75,17 @@ class BronzeStreamWriter:
         ledger = _read_or_empty(spark, self.ledger_path, LEDGER_SCHEMA).where(F.col("batch_id") < batch_id)
         # The ledger has one row per archive, so this one-row aggregate is cheap.
         last_id = ledger.agg(F.max("last_id")).first()[0] or 0
-        # Only archives that are in the ledger can have lines in earlier batches.
-        again = batch.select("source_archive").distinct().join(ledger, "source_archive", "left_semi")
-        earlier = _read_or_empty(spark, self.rows_path, WRITTEN_SCHEMA).where(F.col("batch_id") < batch_id)
-        written_lines = earlier.join(again, "source_archive", "left_semi").select(*LINEAGE)
-        lines = required_lines(batch).dropDuplicates(list(LINEAGE)).join(written_lines, list(LINEAGE), "left_anti")
+        # A micro-batch can only be read whole, so its lines are stored before their keys are looked at.
+        work = LayerStore(spark, f"{self.target}/work")
+        work.publish(required_lines(batch).dropDuplicates(list(LINEAGE)), LINES_TABLE)
+        lines = work.read(LINES_TABLE)
+        # Only archives that are in the ledger can have lines in earlier batches, and only those batches are read.
+        again = ledger.join(lines.select("source_archive").distinct(), "source_archive", "left_semi")
+        earlier = [r.batch_id for r in again.select("batch_id").distinct().collect()]
+        if earlier:
+            written = _read_or_empty(spark, self.rows_path, WRITTEN_SCHEMA).where(F.col("batch_id").isin(earlier))
+            written_lines = written.join(again, "source_archive", "left_semi").select(*LINEAGE)
+            lines = lines.join(written_lines, list(LINEAGE), "left_anti")
         numbered = number_lines(lines, start=last_id + 1).select(
             "id",
             *LINEAGE,
@@ -85,6 +94,7 @@ class BronzeStreamWriter:
         )
         out = f"{self.rows_path}/batch_id={batch_id}"
         numbered.write.mode("overwrite").parquet(out)
+        work.discard(LINES_TABLE)
         written = spark.read.parquet(out)
         # The batch id is the folder name, read back as a partition column.
         entries = written.groupBy("source_archive").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -97,16 +107,12 @@ def run_bronze_stream(
     raw_schema: T.StructType,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Process every landed file not yet processed, then stop (restartable from `checkpoint`)."""
-    stream = (
-        spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
     query = (
-        stream.writeStream.foreachBatch(BronzeStreamWriter(target))
+        landed_files(spark, landing, raw_schema, batch_bytes)
+        .writeStream.foreachBatch(BronzeStreamWriter(target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,7 +1,8 @@
-"""The Bronze stream: every delivered line once, however an archive is cut into files."""
+"""The streams: every row once, however it is cut into files, and micro-batches that follow the size of the files."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from examflow.sources.tables import read_table
@@ -29,3 +30,35 @@ def test_archive_in_several_files_is_loaded_whole(spark, small, tmp_path):
     got = bronze_stream.read_stream_bronze(spark, str(tmp_path / "bronze"))
     assert sorted(map(tuple, got.select("source_archive", "line_number").collect())) == sorted(map(tuple, lines.select("source_archive", "line_number").collect()))
     assert got.select("id").distinct().count() == got.count()
+
+
+@pytest.fixture
+def landed(spark, small, tmp_path):
+    """(schema, glob) of a table's rows landed in six small files."""
+
+    def land(table):
+        rows = read_table(spark, small, table)
+        rows.repartition(6).write.parquet(str(tmp_path / "landing" / "a"))
+        return rows.schema, str(tmp_path / "landing" / "*")
+
+    return land
+
+
+def batches(folder):
+    return sorted(p.name for p in folder.glob("batch_id=*"))
+
+
+def test_small_files_of_lines_share_a_batch(spark, landed, tmp_path):
+    schema, landing = landed("exam_microdata")
+    bronze_stream.run_bronze_stream(spark, landing, schema, str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))
+    assert batches(tmp_path / "bronze" / "rows") == ["batch_id=0"]
+
+
+def test_batches_by_size_give_the_same_lines(spark, small, landed, tmp_path):
+    schema, landing = landed("exam_microdata")
+    bronze_stream.run_bronze_stream(spark, landing, schema, str(tmp_path / "bronze"), str(tmp_path / "checkpoint"), batch_bytes=1)
+    assert len(batches(tmp_path / "bronze" / "rows")) == 6
+    got = bronze_stream.read_stream_bronze(spark, str(tmp_path / "bronze"))
+    lines = read_table(spark, small, "exam_microdata").select("source_archive", "line_number")
+    assert sorted(map(tuple, got.select("source_archive", "line_number").collect())) == sorted(map(tuple, lines.collect()))
+    assert got.select("id").distinct().count() == got.count()
