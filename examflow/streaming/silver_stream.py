@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 from examflow import spec
 from examflow.operators.projection import exclude_flagged, require_key
 from examflow.operators.reports import partial_aggregates, summary_from_partials
-from examflow.operators.typing import lenient_rejects, lenient_rows
+from examflow.operators.typing import lenient_rows
+from examflow.plans.silver import TYPED_TABLE, type_lenient
 from examflow.sinks.layers import LayerStore
+from examflow.streaming.landed_files import BATCH_BYTES, landed_files
 
 
 def _now():
@@ -37,18 +39,22 @@ class SilverStreamWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         at = _now()
-        rows = lenient_rows(batch).select(
+        work = LayerStore(batch.sparkSession, f"{self.target}/work")
+        typed, _ = type_lenient(work, batch)
+        rows = typed.where(F.size("rejects") == 0).select(
             F.col("bronze_id").alias("id"), *spec.COLUMN_NAMES, "bronze_id", at.alias("transformed_at")
         )
         rows.write.mode("overwrite").parquet(f"{self.target}/rows/batch_id={batch_id}")
-        lenient_rejects(batch).write.mode("overwrite").parquet(f"{self.target}/rejects/batch_id={batch_id}")
+        rejects = typed.select("bronze_id", F.inline("rejects"))
+        rejects.write.mode("overwrite").parquet(f"{self.target}/rejects/batch_id={batch_id}")
+        work.discard(TYPED_TABLE)
 
 
 def run_silver_stream(
-    spark: SparkSession, landing: str, bronze_schema: T.StructType, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, bronze_schema: T.StructType, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> None:
     """Type every landed Bronze file not yet processed, then stop (restartable from `checkpoint`)."""
-    stream = spark.readStream.schema(bronze_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = landed_files(spark, landing, bronze_schema, batch_bytes)
     (
         stream.writeStream.foreachBatch(SilverStreamWriter(target))
         .option("checkpointLocation", checkpoint)

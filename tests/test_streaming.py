@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from examflow.sources.tables import read_table
-from examflow.streaming import bronze_stream
+from examflow.streaming import bronze_stream, silver_stream
 
 
 def test_archive_in_several_files_is_loaded_whole(spark, small, tmp_path):
@@ -62,3 +62,9 @@ def test_batches_by_size_give_the_same_lines(spark, small, landed, tmp_path):
     lines = read_table(spark, small, "exam_microdata").select("source_archive", "line_number")
     assert sorted(map(tuple, got.select("source_archive", "line_number").collect())) == sorted(map(tuple, lines.collect()))
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_small_files_of_bronze_share_a_batch(spark, landed, tmp_path):
+    schema, landing = landed("bronze_candidates")
+    silver_stream.run_silver_stream(spark, landing, schema, str(tmp_path / "silver"), str(tmp_path / "checkpoint"))
+    assert batches(tmp_path / "silver" / "rows") == batches(tmp_path / "silver" / "rejects") == ["batch_id=0"]
