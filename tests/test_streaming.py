@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from examflow.sinks.layers import LayerStore
 from examflow.sources.tables import read_table
 from examflow.streaming import bronze_stream, silver_stream
 
@@ -68,3 +69,10 @@ def test_small_files_of_bronze_share_a_batch(spark, landed, tmp_path):
     schema, landing = landed("bronze_candidates")
     silver_stream.run_silver_stream(spark, landing, schema, str(tmp_path / "silver"), str(tmp_path / "checkpoint"))
     assert batches(tmp_path / "silver" / "rows") == batches(tmp_path / "silver" / "rejects") == ["batch_id=0"]
+
+
+def test_small_files_of_bronze_update_the_report_once(spark, landed, tmp_path):
+    schema, landing = landed("bronze_candidates")
+    store = LayerStore(spark, str(tmp_path / "tables"))
+    silver_stream.run_state_report_stream(spark, landing, schema, store, "report", str(tmp_path / "checkpoint"))
+    assert len(store.versions("report")) == 1
