@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from examflow.sinks.layers import LayerStore
 from examflow.sources.archives import is_data_member
+from examflow.streaming.landed_files import BATCH_BYTES, landed_files
 
 
 def delivery_summary(listings: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def run_delivery_watch(
     store: LayerStore,
     name: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Fold every landed listing file into the per-archive delivery table, then stop."""
-    stream = spark.readStream.schema(listing_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = landed_files(spark, landing, listing_schema, batch_bytes)
     (
         delivery_summary(stream)
         .writeStream.outputMode("complete")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examflow.sinks.layers import LayerStore
 from examflow.sources.tables import read_table
-from examflow.streaming import bronze_stream, silver_stream
+from examflow.streaming import bronze_stream, delivery_watch, silver_stream
 
 
 def test_archive_in_several_files_is_loaded_whole(spark, small, tmp_path):
@@ -76,3 +76,10 @@ def test_small_files_of_bronze_update_the_report_once(spark, landed, tmp_path):
     store = LayerStore(spark, str(tmp_path / "tables"))
     silver_stream.run_state_report_stream(spark, landing, schema, store, "report", str(tmp_path / "checkpoint"))
     assert len(store.versions("report")) == 1
+
+
+def test_small_listings_update_the_deliveries_once(spark, landed, tmp_path):
+    schema, landing = landed("archive_members")
+    store = LayerStore(spark, str(tmp_path / "tables"))
+    delivery_watch.run_delivery_watch(spark, landing, schema, store, "deliveries", str(tmp_path / "checkpoint"))
+    assert len(store.versions("deliveries")) == 1
