@@ -7,9 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from examflow.operators.row_ids import dense_row_id_in_place
+from examflow.operators.row_ids import dense_row_id, dense_row_id_in_place
 from examflow.plans.bronze import bronze_rows
-from examflow.sources.tables import RAW_LINES, read_table
+from examflow.plans.silver import chunk_accounting
+from examflow.sources.tables import RAW_LINES, STORED_BRONZE, read_table
 
 
 def _plan(df) -> str:
@@ -52,3 +53,15 @@ def test_bronze_lines_stay_where_they_are(spark, tiny):
     plan = _plan(bronze_rows(read_table(spark, tiny, RAW_LINES)))
     moved = [part.split("\n\n")[0] for part in plan.split("\n(")[1:] if "Exchange" in part.split("\n")[0]]
     assert moved and not any("NU_NOTA" in part or "nu_nota" in part for part in moved)
+
+
+def test_rows_are_numbered_in_as_many_tasks_as_the_session_shuffles_to(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "n")
+    numbered = dense_row_id(rows, [], "n", bucket_rows=1000)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks > 1 and numbered.rdd.getNumPartitions() == tasks
+
+
+def test_ranks_of_loader_chunks_move_no_row(spark, small):
+    plan = _plan(chunk_accounting(read_table(spark, small, STORED_BRONZE)))
+    assert "hashpartitioning(_bucket" not in plan and "hashpartitioning(id" not in plan
