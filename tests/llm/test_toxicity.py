@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,14 @@ def test_without_labels_nothing_is_known(spark):
     for labels in ([], [(1, None)], [(9, 1)]):
         empty = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert [r[0] for r in docs.select(toxicity.score(F.col("text"), empty)).collect()] == [0.5, 0.5]
+
+
+def test_hashes_are_counted_in_small_parts():
+    # Made-up texts with more different n-grams than one part may hold.
+    digits = "".join(str(n) for n in range(60_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([digits, digits, ""]), pa.array([1, 0, 0])], ["text", "toxic"])
+    parts = list(toxicity._count(iter([batch])))
+    assert len(parts) > 1 and max(p.num_rows for p in parts) <= toxicity._SPAN
+    counts = {f: (t, o) for p in parts for f, t, o in zip(*(c.to_pylist() for c in p.columns), strict=True)}
+    held = set(np.concatenate(list(toxicity.ngrams(digits))).tolist())
+    assert held == {f for f, (t, _) in counts.items() if t == 1}
