@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from examflow.llm import near_duplicates, packing, quality, repeats, toxicity, word_bpe
 from examflow.llm.storage import prepare, stored
 
+# Passages are cut from this many words on, or repeats.LENGTH bytes where words are long or not parted by spaces.
+PASSAGE_WORDS = 50
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 
@@ -42,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that stand elsewhere too; a text may end up empty."""
     prepare(spark)
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, words=PASSAGE_WORDS)
     text = F.when(F.col("n_removed") > 0, repeats.as_text(F.col("kept"))).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

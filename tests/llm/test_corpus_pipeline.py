@@ -39,6 +39,15 @@ def test_near_duplicates_keep_rows_whose_ids_are_null_or_repeated(spark):
     assert sorted(r.text for r in kept) == ["four", "one", "three", "two"]
 
 
+def test_passages_of_fifty_short_words_are_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    unspaced = "".join(chr(0x4E00 + i) for i in range(140))
+    texts = [f"one {passage} two", f"three\n{passage}\nfour", f"five {unspaced}", f"six {unspaced}", "seven " + passage[:150]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "0L as n_chars")
+    cut = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert cut == {0: ["one", "two"], 1: ["three", "four"], 2: ["five"], 3: ["six"], 4: texts[4].split()}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "s", 0)]])
 def test_whole_run_on_odd_documents(spark, tmp_path, rows):
     schema = "doc_id long, text string, lang string, source string, n_chars long"

@@ -75,3 +75,23 @@ def test_columns_with_clashing_names(spark):
 def test_half_characters_are_left_out(spark):
     df = spark.createDataFrame([(bytearray("aé".encode()[:2]),), (None,)], "kept binary")
     assert [r[0] for r in df.select(repeats.as_text(df.kept)).collect()] == ["a", None]
+
+
+@pytest.mark.parametrize(("words", "span"), [(5, 1 << 17), (12, 7), (70, 1 << 17)])
+def test_strings_of_words_same_as_a_search(spark, monkeypatch, words, span):
+    monkeypatch.setattr(repeats, "WORD_SPAN", span)
+    rng = random.Random(words)
+    some = lambda n: [rng.choice(["a", "bé", "cdefgh", "😀", "the"]) + str(rng.randrange(40)) for _ in range(n)]
+    passages = [some(rng.randint(words - 1, 3 * words)) for _ in range(5)]
+    rows = [some(rng.randint(0, words)) + rng.choice(passages)[rng.randint(0, 3) :] + some(rng.randint(0, words)) for _ in range(40)]
+    rows += [[], ["a"] * 3 * words, rows[0], some(words - 1)]
+    texts = [None, " \n", *(rng.choice([" ", "\n\t"]).join(r) for r in rows)]
+    split = [(t or "").split() for t in texts]
+    found = Counter(tuple(w[i : i + words]) for w in split for i in range(len(w) - words + 1))
+    expected = {}
+    for doc_id, w in enumerate(split):
+        gone = {k for i in range(len(w) - words + 1) if found[tuple(w[i : i + words])] > 1 for k in range(i, i + words)}
+        expected[doc_id] = ([x for k, x in enumerate(w) if k not in gone], sum(k - 1 not in gone for k in gone))
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    got = {r.doc_id: (bytes(r.kept).decode().split(), r.n_spans) for r in repeats.remove_repeats(df, 10_000, words).collect()}
+    assert got == expected
