@@ -68,6 +68,22 @@ def test_rows_keep_their_columns(spark, monkeypatch):
     assert packing.pack(df.filter("false"), "size", 10).count() == 0
 
 
+def test_items_of_one_length_are_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # The ids of many full pieces, as long texts give them, don't fit in one task.
+        df = spark.range(800).selectExpr("id", "10 as size", "repeat('x', 40) as ids")
+        tasks = Counter(r.task for r in packing.pack(df, "size", 10).selectExpr("ids", "spark_partition_id() as task").collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks.values()) == 800
+    assert max(tasks.values()) < 200
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_lengths_that_fit_nowhere_fail(spark, length):
     with pytest.raises(PySparkException, match="not between"):
