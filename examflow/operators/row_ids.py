bronze_ingest_cloud: count the lines of fetched archives once

Symptom: A Bronze load from an object store fetched and decoded every archive five times: to count its lines, twice to find the row ids, for the list of loaded archives and to write the rows.
Evidence: The plan held five archive decodes (MapInArrow) for one result. At 1.3 million lines the load took 2553 CPU seconds per input GB, 1432 of them in Python.
Fix: The load counts lines per archive and range of line numbers in one pass and keeps that small table until it ends. Lines read, row ids and the list of archives all come from it. If line numbers are missing, one more pass finds which.
Effect: at 1 GB of input CPU 2279 -> 1376 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.26 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 11268 -> 7307 s, shuffle 19.31 -> 19.31 GB, spill 0.00 -> 0.00 GB, read 25.60 -> 13.55 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2348 -> 1493 s, shuffle 3.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.26 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -78,8 +78,26 @@ _ENTRY_BYTES = 128
 LOOKUP_BYTES = 64 << 20
 
 
+def _keys(df: DataFrame, order: Sequence[str], seq: str) -> DataFrame:
+    """The rows' keys alone, with the bucket of 32,768 and the span of 2^27 consecutive values they lie in."""
+    value = F.col(seq).cast(T.LongType())
+    return df.select(*order, value.alias("_seq"), F.shiftright(value, 15).alias("_bucket"), F.shiftright(value, 27).alias("_span"))
+
+
+def key_counts(df: DataFrame, order: Sequence[str], seq: str) -> DataFrame:
+    """How many rows (`_rows`) each group has per bucket of sequence values, with the first and the last of these."""
+    extent = [F.min("_seq").alias("_first"), F.max("_seq").alias("_last")]
+    return _keys(df, order, seq).groupBy(*order, "_span", "_bucket").agg(F.count(F.lit(1)).alias("_rows"), *extent)
+
+
 def dense_row_id_in_place(
-    df: DataFrame, order: Sequence[str], seq: str, id_col: str = "id", start: int = 1, lookup_bytes: int = LOOKUP_BYTES
+    df: DataFrame,
+    order: Sequence[str],
+    seq: str,
+    id_col: str = "id",
+    start: int = 1,
+    lookup_bytes: int = LOOKUP_BYTES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The ids of `dense_row_id`, worked out where the rows lie, so that no row is moved.
 
@@ -90,17 +108,18 @@ def dense_row_id_in_place(
     alone.  If it is larger than `lookup_bytes`, rows are shuffled to their ids.
 
     The keys are counted when this is called, so `df` should be cheap to read again.
+    Where it isn't, pass the stored `key_counts` of the same keys as `counts`: keys are
+    then read again only where values are missing.
     """
     value = F.col(seq).cast(T.LongType())
     bucket = F.shiftright(value, 15)
     span = F.shiftright(value, 27)
     group = [*order, "_span"]
-    keys = df.select(*order, value.alias("_seq"), bucket.alias("_bucket"), span.alias("_span"))
+    keys = _keys(df, order, seq)
 
     extent = [F.min("_first").alias("_first"), F.max("_last").alias("_last")]
     gapless = F.col("_last") - F.col("_first") + 1 == F.col("_rows")
-    buckets = keys.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"), F.max("_seq").alias("_last"))
-    buckets = buckets.withColumn("_gapless", gapless)
+    buckets = (key_counts(df, order, seq) if counts is None else counts).withColumn("_gapless", gapless)
     text_bytes = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in order])) if order else F.lit(0)
     entry = (text_bytes + _ENTRY_BYTES).cast("long")
     sizes = F.sum(entry + F.when(F.col("_gapless"), 0).otherwise(_BITMAP_BYTES)).alias("_bytes")

@@ -23,7 +23,7 @@ from examflow.operators.projection import (
     missing_to_null,
     select_required,
 )
-from examflow.operators.row_ids import dense_row_id_in_place
+from examflow.operators.row_ids import dense_row_id_in_place, key_counts
 from examflow.plans.common import LoadReport, observed_count, run_time, run_time_column
 from examflow.sinks.layers import LayerStore
 from examflow.sinks.workspace import run_store
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 LINEAGE = ("source_archive", "line_number")
 BRONZE_TABLE = "bronze"
 ARCHIVES_TABLE = "bronze_archives"
+COUNTS_TABLE = "bronze_line_counts"
 
 
 def required_lines(raw: DataFrame) -> DataFrame:
@@ -43,14 +44,16 @@ def required_lines(raw: DataFrame) -> DataFrame:
     return missing_to_null(renamed, spec.COLUMN_NAMES, spec.MISSING_TOKENS)
 
 
-def number_lines(lines: DataFrame, start: int = 1, id_col: str = "id") -> DataFrame:
-    """Dense ids in ascending order of source_archive, then line_number."""
-    return dense_row_id_in_place(lines, ["source_archive"], "line_number", id_col=id_col, start=start)
+def number_lines(lines: DataFrame, start: int = 1, id_col: str = "id", counts: DataFrame | None = None) -> DataFrame:
+    """Dense ids in ascending order of source_archive, then line_number; `counts` are their stored `key_counts`, if any."""
+    return dense_row_id_in_place(lines, ["source_archive"], "line_number", id_col=id_col, start=start, counts=counts)
 
 
-def bronze_rows(raw: DataFrame, run_at: datetime | None = None, lineage: bool = False, start: int = 1) -> DataFrame:
+def bronze_rows(
+    raw: DataFrame, run_at: datetime | None = None, lineage: bool = False, start: int = 1, counts: DataFrame | None = None
+) -> DataFrame:
     """The Bronze rows for a set of delivered lines (optionally keeping their lineage columns)."""
-    numbered = number_lines(required_lines(raw), start=start)
+    numbered = number_lines(required_lines(raw), start=start, counts=counts)
     keep = ["id", *(LINEAGE if lineage else ()), *spec.COLUMN_NAMES]
     return numbered.select(*keep, run_time_column(run_at).alias("ingested_at"))
 
@@ -66,12 +69,13 @@ ARCHIVES_SCHEMA = T.StructType(
 )
 
 
-def archive_ranges(raw: DataFrame, start: int = 1, archives: DataFrame | None = None) -> DataFrame:
+def archive_ranges(raw: DataFrame, start: int = 1, archives: DataFrame | None = None, lines: str | None = None) -> DataFrame:
     """Per archive its number of lines and the ids that they get from `start` on.
 
     `archives` (source_archive) adds those without lines; their ids are NULL.
+    `lines` names the column that tells how many lines a row of `raw` stands for, by default one.
     """
-    counts = raw.groupBy("source_archive").agg(F.count(F.lit(1)).alias("rows"))
+    counts = raw.groupBy("source_archive").agg((F.sum(lines) if lines else F.count(F.lit(1))).alias("rows"))
     if archives is not None:
         counts = archives.select("source_archive").join(counts, "source_archive", "left").fillna(0, ["rows"])
     # One row for each archive.
@@ -88,12 +92,18 @@ def _loaded(ranges: DataFrame, loaded_at: datetime) -> DataFrame:
 def write_bronze(store: LayerStore, raw: DataFrame, run_at: datetime | None = None) -> LoadReport:
     """Replace the stored Bronze table with the delivered lines; the old one stays until this commits.
 
-    The table of loaded archives changes with it.
+    The table of loaded archives changes with it.  Lines may be costly to read, such as
+    those of fetched archives: they are counted once, and ids and archives follow from that.
     """
     run_at = run_at or run_time()
-    read = raw.count()
-    rows, obs = observed_count(bronze_rows(raw, run_at), "bronze_rows")
-    store.publish(rows, BRONZE_TABLE, side=(ARCHIVES_TABLE, _loaded(archive_ranges(raw), run_at)))
+    try:
+        store.publish(key_counts(raw, ["source_archive"], "line_number"), COUNTS_TABLE)
+        counts = store.read(COUNTS_TABLE)
+        read = counts.agg(F.sum("_rows")).first()[0] or 0
+        rows, obs = observed_count(bronze_rows(raw, run_at, counts=counts), "bronze_rows")
+        store.publish(rows, BRONZE_TABLE, side=(ARCHIVES_TABLE, _loaded(archive_ranges(counts, lines="_rows"), run_at)))
+    finally:
+        store.discard(COUNTS_TABLE)
     return LoadReport(BRONZE_TABLE, read, int(obs.get["rows"]), 0)
 
 

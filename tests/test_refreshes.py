@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import subprocess
 import sys
+import tempfile
 import zipfile
 from datetime import datetime
 from pathlib import Path
@@ -103,6 +104,37 @@ def test_silver_and_rejects_change_together(spark, small, store):
     assert _rows(store.read(silver.SILVER_TABLE)) == kept
 
 
+def test_bronze_load_decodes_each_archive_twice(spark, tiny, store, tmp_path):
+    decoded = tmp_path / "decoded"
+    decoded.mkdir()
+    lines = read_table(spark, tiny, "exam_microdata").coalesce(1)
+
+    def decode(batches):
+        tempfile.mkstemp(dir=decoded)
+        yield from batches
+
+    report = bronze.write_bronze(store, lines.mapInArrow(decode, lines.schema))
+    assert report.rows_read == report.rows_loaded == lines.count() > 0
+    assert len(list(decoded.iterdir())) == 2
+
+
+@pytest.mark.parametrize("odd", ["no lines", "lines missing", "lines repeated", "no archive"])
+def test_bronze_load_of_odd_lines(spark, tiny, store, odd):
+    lines = read_table(spark, tiny, "exam_microdata")
+    first = lines.agg(F.min("source_archive")).first()[0]
+    lines = {
+        "no lines": lines.where("line_number < 0"),
+        "lines missing": lines.where("line_number % 7 <> 3"),
+        "lines repeated": lines.union(lines.where("line_number % 5 = 0")),
+        "no archive": lines.withColumn("source_archive", F.nullif("source_archive", F.lit(first))),
+    }[odd]
+    report = bronze.write_bronze(store, lines)
+    loaded = bronze.bronze_rows(lines)
+    assert (report.rows_read, report.rows_loaded) == (lines.count(), loaded.count())
+    assert _rows(store.read(bronze.BRONZE_TABLE), "ingested_at") == _rows(loaded, "ingested_at")
+    assert _rows(store.read(bronze.ARCHIVES_TABLE), "loaded_at") == _rows(bronze.archive_ranges(lines))
+
+
 def test_repeated_append_adds_nothing(spark, small, store):
     raw = read_table(spark, small, "exam_microdata").withColumn("source_archive", F.concat("source_archive", F.lit("-"), F.col("line_number") % 2))
     last = raw.agg(F.max("source_archive")).first()[0]
