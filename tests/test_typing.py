@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from examflow import spec
-from examflow.operators.typing import lenient_rejects, lenient_rows, lenient_typed, strict_blockers, strict_rows
+from examflow.operators.typing import (
+    lenient_rejects,
+    lenient_rows,
+    lenient_rows_with_rejects,
+    lenient_typed,
+    strict_blockers,
+    strict_rows,
+)
 from examflow.plans.bronze import bronze_rows
 from examflow.sources.tables import read_table
 from tests import reference_typing as ref
@@ -189,3 +196,31 @@ def test_single_column_expressions_match_the_table_typing(spark):
             assert row[f"v_{column}"] == staged[i][column], (column, raw)
         if not row[f"bad_{column}"]:
             assert row[f"s_{column}"] == strict[i][column], (column, raw)
+
+
+def _odd_bronze(spark):
+    """Made-up rows: plain, all NULL, empty texts, two rejects in one row, and an id that comes twice."""
+    plain = {name: "1" for name in spec.COLUMN_NAMES}
+    rows = [
+        (1, plain),
+        (2, dict.fromkeys(plain)),
+        (3, dict.fromkeys(plain, "")),
+        (5, plain | {"tp_faixa_etaria": "40000", "nu_nota_mt": "inf"}),
+        (9, plain),
+        (9, plain | {"nu_nota_mt": "9999.995"}),
+    ]
+    schema = "id bigint, " + ", ".join(f"{name} string" for name in spec.COLUMN_NAMES)
+    return spark.createDataFrame([(i, *[row[name] for name in spec.COLUMN_NAMES]) for i, row in rows], schema)
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reject_entries_are_built_only_for_rows_with_a_reject(spark):
+    bronze = _odd_bronze(spark)
+    typed = lenient_rows_with_rejects(bronze)
+    assert "CASE WHEN" in _optimized(typed.select("rejects")).split("filter(")[0]
+    assert sorted((r.bronze_id, len(r.rejects)) for r in typed.collect()) == [(1, 0), (2, 0), (3, 0), (5, 2), (9, 0), (9, 1)]
+    entries = typed.select("bronze_id", F.inline("rejects"))
+    assert sorted(map(tuple, entries.collect())) == sorted(map(tuple, lenient_rejects(bronze).collect()))
