silver_partitioned_store: find the rows to keep once for their numbering

Symptom: All 40 columns of Bronze were parsed three times: once for the typed rows, and twice more to find the kept ids by which rows are numbered.
Evidence: The plan held three typing passes (Generate), two of which gave only row counts. Over 56,000 Bronze rows the query used 2197 CPU seconds per input GB, with 2110 in the JVM and 59 in garbage collection.
Fix: The ids of the kept rows are stored first, as a table of one column, and the numbering reads them from there. The table is deleted at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1496 -> 1142 s, shuffle 1.33 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.48 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5772 -> 4008 s, shuffle 8.01 -> 8.01 GB, spill 0.19 -> 0.19 GB, read 3.32 -> 2.87 GB, longest task 112 -> 96 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1221 -> 1033 s, shuffle 1.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.48 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -50,13 +50,21 @@ log = logging.getLogger(__name__)
 SILVER_TABLE = "silver"
 REJECTS_TABLE = "silver_rejects"
 TYPED_TABLE = "silver_typed"
+KEPT_TABLE = "silver_kept_ids"
 LOADS_TABLE = "silver_loads"
 FILES_TABLE = "silver_files"
 
 
-def silver_lenient_rows(bronze: DataFrame, run_at: datetime | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Lenient Silver: kept rows typed (all columns or just `columns`), numbered 1..N by Bronze id."""
-    numbered = dense_row_id(lenient_rows(bronze, columns=columns), [], "bronze_id", id_col="id", keys=lenient_kept_ids(bronze))
+def silver_lenient_rows(
+    bronze: DataFrame, run_at: datetime | None = None, columns: Sequence[str] | None = None, kept_ids: DataFrame | None = None
+) -> DataFrame:
+    """Lenient Silver: kept rows typed (all columns or just `columns`), numbered 1..N by Bronze id.
+
+    Numbering reads the ids of the kept rows twice, and each time all values are parsed to find
+    them.  `kept_ids`, the stored `lenient_kept_ids` of the same rows, spares that.
+    """
+    keys = lenient_kept_ids(bronze) if kept_ids is None else kept_ids
+    numbered = dense_row_id(lenient_rows(bronze, columns=columns), [], "bronze_id", id_col="id", keys=keys)
     return numbered.select("id", *(spec.COLUMN_NAMES if columns is None else columns), "bronze_id", run_time_column(run_at).alias("transformed_at"))
 
 
@@ -276,8 +284,10 @@ def silver_paged_export(spark: SparkSession, tables: str, page_rows: int = spec.
 def silver_partitioned_store(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient Silver stored partitioned by exam state and sorted by mathematics score, read back."""
     store = run_store(spark, "silver_partitioned")
-    path = store.publish(
-        silver_lenient_rows(_bronze(spark, tables)), SILVER_TABLE, partition_by=["sg_uf_prova"], sort_within=["nu_nota_mt"]
-    )
+    bronze = _bronze(spark, tables)
+    store.publish(lenient_kept_ids(bronze), KEPT_TABLE)
+    silver = silver_lenient_rows(bronze, kept_ids=store.read(KEPT_TABLE))
+    path = store.publish(silver, SILVER_TABLE, partition_by=["sg_uf_prova"], sort_within=["nu_nota_mt"])
+    store.discard(KEPT_TABLE)
     back = spark.read.schema(spec.SILVER_LENIENT_SCHEMA).parquet(path)
     return back.select(*spec.SILVER_LENIENT_SCHEMA.fieldNames())

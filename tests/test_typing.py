@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examflow import spec
 from examflow.operators.typing import (
+    lenient_kept_ids,
     lenient_rejects,
     lenient_rows,
     lenient_rows_with_rejects,
@@ -17,6 +18,7 @@ from examflow.operators.typing import (
     strict_rows,
 )
 from examflow.plans.bronze import bronze_rows
+from examflow.plans.silver import silver_lenient_rows
 from examflow.sources.tables import read_table
 from tests import reference_typing as ref
 
@@ -224,3 +226,12 @@ def test_reject_entries_are_built_only_for_rows_with_a_reject(spark):
     assert sorted((r.bronze_id, len(r.rejects)) for r in typed.collect()) == [(1, 0), (2, 0), (3, 0), (5, 2), (9, 0), (9, 1)]
     entries = typed.select("bronze_id", F.inline("rejects"))
     assert sorted(map(tuple, entries.collect())) == sorted(map(tuple, lenient_rejects(bronze).collect()))
+
+
+def test_stored_ids_of_kept_rows_spare_typing_again(spark, tmp_path):
+    bronze = _odd_bronze(spark)
+    lenient_kept_ids(bronze).write.parquet(str(tmp_path / "kept"))
+    numbered = silver_lenient_rows(bronze, kept_ids=spark.read.parquet(str(tmp_path / "kept")))
+    assert _optimized(numbered).count("Generate inline") == 1
+    assert [(r.id, r.bronze_id) for r in numbered.orderBy("id").collect()] == [(1, 1), (2, 2), (3, 3), (4, 9)]
+    assert numbered.drop("transformed_at").exceptAll(silver_lenient_rows(bronze).drop("transformed_at")).isEmpty()
